@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import catalog, matching, playlists, reports
+from ..operators import catalog, changes, ingest, matching, playlists, reports
 from ..sources import tables
 
 TOLERANCE_MS = 3000
@@ -167,3 +167,92 @@ def library_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def top_songs_new_entries(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_songs_new_entries(entries_of(spark, root))
+
+
+# Change feed -------------------------------------------------------------
+
+def changes_of(spark: SparkSession, root: str) -> DataFrame:
+    return tables.library_changes(spark, root)
+
+
+def merged_files_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return changes.merge_changes(tables.library_files(spark, root), changes_of(spark, root), as_of)
+
+
+def upserted_index_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return catalog.library_index(merged_files_of(spark, root, as_of))
+
+
+def library_changes_clean(spark: SparkSession, root: str) -> DataFrame:
+    return changes.clean_changes(changes_of(spark, root))
+
+
+def library_index_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return upserted_index_of(spark, root)
+
+
+def library_index_asof(spark: SparkSession, root: str) -> DataFrame:
+    return upserted_index_of(spark, root, changes.AS_OF)
+
+
+def reindex_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return changes.reindex_candidates(tables.library_files(spark, root), changes_of(spark, root))
+
+
+def index_diff(spark: SparkSession, root: str) -> DataFrame:
+    return changes.index_diff(index_of(spark, root), upserted_index_of(spark, root))
+
+
+def shopping_list_after_changes(spark: SparkSession, root: str) -> DataFrame:
+    m = matching.match_tracks(entries_of(spark, root), upserted_index_of(spark, root), TOLERANCE_MS)
+    return reports.shopping_list(m)
+
+
+def orphaned_tracks_after_changes(spark: SparkSession, root: str) -> DataFrame:
+    return matching.orphaned_tracks(upserted_index_of(spark, root), entries_of(spark, root))
+
+
+def shopping_list_changes(spark: SparkSession, root: str) -> DataFrame:
+    entries = entries_of(spark, root)
+    before = reports.shopping_groups(matching.match_tracks(entries, index_of(spark, root), TOLERANCE_MS))
+    after = reports.shopping_groups(matching.match_tracks(entries, upserted_index_of(spark, root), TOLERANCE_MS))
+    return changes.shopping_list_changes(before, after)
+
+
+def stale_playlist_links(spark: SparkSession, root: str) -> DataFrame:
+    return changes.stale_playlist_links(playlists.kept_rows(matched_of(spark, root)), merged_files_of(spark, root))
+
+
+def change_feed_lateness(spark: SparkSession, root: str) -> DataFrame:
+    return changes.change_feed_lateness(changes_of(spark, root))
+
+
+# Ingest ------------------------------------------------------------------
+
+def plan_of(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.plan_ingest(tables.staged_files(spark, root), tables.library_files(spark, root),
+                              tables.playlist_exports(spark, root))
+
+
+def playlist_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.playlist_catalog(tables.playlist_exports(spark, root))
+
+
+def staged_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.staged_resolution(tables.staged_files(spark, root))
+
+
+def ingest_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_collisions(tables.staged_files(spark, root), tables.library_files(spark, root))
+
+
+def ingest_plan(spark: SparkSession, root: str) -> DataFrame:
+    return plan_of(spark, root)
+
+
+def playlist_updates(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.playlist_updates(plan_of(spark, root))
+
+
+def staging_summary(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.staging_summary(plan_of(spark, root))
