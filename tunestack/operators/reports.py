@@ -379,3 +379,27 @@ def top_songs_new_entries(entries: DataFrame) -> DataFrame:
     prev = per.select((F.col("year") + 1).alias("year"), *KEY)
     out = per.join(years, "year", "left_semi").join(prev, ["year", *KEY], "left_anti")
     return out.select("year", *KEY, F.col("f.track_name").alias("first_title"))
+
+
+def position_order_conflicts(entries: DataFrame) -> DataFrame:
+    """Per export with positions: rows whose position order disagrees with file order.
+
+    Both ranks are computed with the balanced group numbering, so a very
+    long export does not land in one task.
+    """
+    from .ranking import rank_within
+    with_pos = entries.filter(F.col("position").isNotNull()).select("source_file", "row_ord", "position")
+    by_file = rank_within(with_pos, ["source_file"], ["row_ord"], "r_file")
+    by_pos = rank_within(with_pos, ["source_file"], ["position", "row_ord"], "r_pos")
+    ranks = by_file.join(by_pos.select("source_file", "row_ord", "r_pos"), ["source_file", "row_ord"])
+    dup = with_pos.groupBy("source_file", "position").agg(F.count(F.lit(1)).alias("n")) \
+        .filter(F.col("n") > 1).groupBy("source_file").agg(F.sum("n").alias("duplicate_positions"))
+    ooo = ranks.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("with_position"),
+        F.count(F.when(F.col("r_file") != F.col("r_pos"), 1)).alias("out_of_order"))
+    totals = entries.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    out = ooo.join(totals, "source_file").join(dup, "source_file", "left")
+    return out.select("source_file", "with_position",
+                      (F.col("rows") - F.col("with_position")).alias("without_position"),
+                      F.coalesce("duplicate_positions", F.lit(0)).alias("duplicate_positions"),
+                      "out_of_order")

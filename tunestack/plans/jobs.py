@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import catalog, changes, ingest, matching, playlists, reports
+from ..operators import catalog, changes, clusters, ingest, matching, playlists, reports, similarity
 from ..sources import tables
 
 TOLERANCE_MS = 3000
@@ -256,3 +256,41 @@ def playlist_updates(spark: SparkSession, root: str) -> DataFrame:
 
 def staging_summary(spark: SparkSession, root: str) -> DataFrame:
     return ingest.staging_summary(plan_of(spark, root))
+
+
+# Positions, identity, clusters and similarity ------------------------------
+
+def position_order_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.position_order_conflicts(entries_of(spark, root))
+
+
+def track_entities(spark: SparkSession, root: str) -> DataFrame:
+    return clusters.track_entities(entries_of(spark, root), index_of(spark, root))
+
+
+def artist_credit_components(spark: SparkSession, root: str) -> DataFrame:
+    return clusters.artist_credit_components(entries_of(spark, root))
+
+
+def near_duplicate_file_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return clusters.near_duplicate_file_clusters(index_of(spark, root))
+
+
+def fuzzy_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return clusters.fuzzy_candidates(matching.missing(matched_of(spark, root)), index_of(spark, root))
+
+
+def playlist_similarity(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.playlist_similarity(entries_of(spark, root))
+
+
+def playlist_similarity_approx(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.playlist_similarity_approx(entries_of(spark, root))
+
+
+def playlist_distinct_tracks_approx(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.playlist_distinct_tracks_approx(entries_of(spark, root))
+
+
+def duration_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.duration_gap_quantiles(matching.key_pairs(entries_of(spark, root), index_of(spark, root)))

@@ -34,6 +34,7 @@ def local_session(app: str = "tunestack", cores: int = 8, checkpoint_dir: str |
     """A local session configured like the cluster defaults this library expects."""
     b = (SparkSession.builder.master(f"local[{cores}]").appName(app)
          .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
