@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import catalog, changes, clusters, ingest, matching, playlists, reports, similarity
-from ..sources import tables
+from ..session import run_dir
+from ..sources import csv_exports, tables
+from . import refresh
 
 TOLERANCE_MS = 3000
 
@@ -294,3 +296,20 @@ def playlist_distinct_tracks_approx(spark: SparkSession, root: str) -> DataFrame
 
 def duration_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return similarity.duration_gap_quantiles(matching.key_pairs(entries_of(spark, root), index_of(spark, root)))
+
+
+# Exports and workflow --------------------------------------------------------
+
+def playlist_header_check(spark: SparkSession, root: str) -> DataFrame:
+    return csv_exports.header_check(tables.playlist_exports(spark, root), tables.playlist_rows(spark, root))
+
+
+def device_playlist_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write device playlists under <out_dir>/Playlists; return the export log."""
+    out = out_dir or run_dir(spark, "device_playlist_export")
+    return refresh.device_playlist_export(matched_of(spark, root), out)
+
+
+def full_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest plan, new library, index, matching and every report; summary row."""
+    return refresh.full_refresh(spark, root, out_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,11 @@ def shared_dir(spark: SparkSession) -> str:
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        # A local session runs in one process, so its own scratch folder is
+        # shared by every task. A cluster must name a shared folder.
+        d = tempfile.mkdtemp(prefix="tunestack-")
+        spark.sparkContext.setCheckpointDir(d)
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     if not spark.sparkContext.getCheckpointDir():
