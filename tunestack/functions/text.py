@@ -72,6 +72,8 @@ VERSION_TAIL = r"(?isU)-\s*(remaster|remix|edit|mix).*"
 NON_ALNUM = r"[^\p{L}\p{N}]+"
 # Characters that are not allowed in file names.
 ILLEGAL_PATH_CHARS = r'[<>:"/\\|?*]'
+# Any character outside ASCII.
+NON_ASCII = r"[^\x00-\x7F]"
 # Leading or trailing Unicode white space.
 EDGE_SPACE = r"(?U)^\s+|\s+$"
 
@@ -93,11 +95,13 @@ def ascii_fold(c) -> Column:
 
     Letters of other scripts are left alone.
     """
-    out = F.regexp_replace(_col(c), LATIN_MARKS, "$1")
+    src = _col(c)
+    out = F.regexp_replace(src, LATIN_MARKS, "$1")
     out = F.translate(out, FOLD_FROM, FOLD_TO)
     for ch, rep in FOLD_MULTI.items():
         out = F.replace(out, F.lit(ch), F.lit(rep))
-    return out
+    # Most text is plain ASCII; skip the folding work for it.
+    return F.when(src.rlike(NON_ASCII), out).otherwise(src)
 
 
 def canonicalize(c) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import KEY
+from ..session import shared_dir
 from .ranking import rank_within
 
 SEP = "\u0000"
@@ -36,8 +37,13 @@ def _jaccard_columns(df: DataFrame) -> DataFrame:
 
 
 def playlist_similarity(entries: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Pairs of playlists whose track sets have Jaccard >= threshold, exactly."""
-    sets = track_sets(entries)
+    """Pairs of playlists whose track sets have Jaccard >= threshold, exactly.
+
+    The distinct (playlist, track) rows are stored once; the frequencies,
+    sizes, prefixes and verification all read them.
+    """
+    shared_dir(entries.sparkSession)
+    sets = track_sets(entries).checkpoint()
     freq = sets.groupBy("track").agg(F.count(F.lit(1)).alias("freq"))
     sizes = sets.groupBy("playlist_name").agg(F.count(F.lit(1)).alias("size"))
     ranked = rank_within(sets.join(freq, "track"), ["playlist_name"], ["freq", "track"], "pos")

@@ -16,9 +16,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     schema = schemas.INPUTS.get(name)
-    if schema is None:
-        return df
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    if schema is not None:
+        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than there are cores.
+
+    A file written as one row group is scanned by one task, and all the text
+    work that follows the scan would run in that task. When the scan has
+    fewer partitions than the default parallelism, the rows are dealt out
+    round-robin; a large table stored in many files is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def playlist_rows(spark, root):
