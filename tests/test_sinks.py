@@ -85,3 +85,15 @@ def test_store_table_replaces_previous(spark, scratch_dir):
     n = first.count()
     again = sink.store_table(tables.library_files(spark, data_dir("sf0.001")).select("file_path").limit(3), path)
     assert n > 3 and again.count() == 3 and again.columns == ["file_path"]
+
+
+def test_jobs_store_their_outputs_when_asked(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    jobs.library_index_build(spark, folder, scratch_dir)
+    jobs.shopping_list(spark, folder, scratch_dir)
+    jobs.ingest_plan(spark, folder, scratch_dir)
+    names = os.listdir(scratch_dir)
+    assert "library_index.csv" in names and "library_index" in names and "ingest_plan" in names
+    assert any(n.startswith("shopping_list_") and n.endswith(".csv") for n in names)
+    assert spark.read.parquet(os.path.join(scratch_dir, "ingest_plan")).count() == \
+        jobs.ingest_plan(spark, folder).count()

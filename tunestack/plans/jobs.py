@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import catalog, changes, clusters, ingest, matching, playlists, reports, similarity
 from ..session import run_dir
+from ..sinks import files as sink
 from ..sources import csv_exports, tables
 from . import refresh
 
@@ -29,14 +30,32 @@ def matched_of(spark: SparkSession, root: str, tolerance_ms: int | None = TOLERA
     return matching.match_tracks(entries_of(spark, root), index_of(spark, root), tolerance_ms)
 
 
-def library_index_build(spark: SparkSession, root: str) -> DataFrame:
-    """Library index: one row per audio file with raw tags and matching keys."""
-    return index_of(spark, root)
+def _stored(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """Store df as the table <out_dir>/<name> when an output folder is given."""
+    return df if out_dir is None else sink.store_table(df, f"{out_dir.rstrip('/')}/{name}")
 
 
-def playlist_entries_load(spark: SparkSession, root: str) -> DataFrame:
+def _report(df: DataFrame, out_dir: str | None, name: str, dated: bool = True) -> DataFrame:
+    """Write df as a CSV report in out_dir when an output folder is given."""
+    if out_dir is not None:
+        sink.write_report(df, out_dir, name, sink.stamp() if dated else None)
+    return df
+
+
+def library_index_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Library index: one row per audio file with raw tags and matching keys.
+
+    With out_dir the index replaces the stored table <out_dir>/library_index
+    and library_index.csv is rewritten.
+    """
+    index = _stored(index_of(spark, root), out_dir, "library_index")
+    return _report(index.orderBy("artist_canonical", "title_canonical", "file_path"), out_dir, "library_index",
+                   dated=False) if out_dir else index
+
+
+def playlist_entries_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Playlist entries with playlist name, flags, primary artist and keys."""
-    return entries_of(spark, root)
+    return _stored(entries_of(spark, root), out_dir, "playlist_entries")
 
 
 def track_matching(spark: SparkSession, root: str) -> DataFrame:
@@ -44,9 +63,9 @@ def track_matching(spark: SparkSession, root: str) -> DataFrame:
     return matched_of(spark, root)
 
 
-def shopping_list(spark: SparkSession, root: str) -> DataFrame:
-    """Missing tracks, once each, most wanted first."""
-    return reports.shopping_list(matched_of(spark, root))
+def shopping_list(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Missing tracks, once each, most wanted first; with out_dir also a dated CSV."""
+    return _report(reports.shopping_list(matched_of(spark, root)), out_dir, "shopping_list")
 
 
 def shopping_list_any_duration(spark: SparkSession, root: str) -> DataFrame:
@@ -58,9 +77,10 @@ def shopping_list_preview(spark: SparkSession, root: str) -> DataFrame:
     return reports.shopping_list_preview(matched_of(spark, root))
 
 
-def orphaned_tracks(spark: SparkSession, root: str) -> DataFrame:
-    """Library files whose key no playlist entry has."""
-    return matching.orphaned_tracks(index_of(spark, root), entries_of(spark, root))
+def orphaned_tracks(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Library files whose key no playlist entry has; with out_dir also a dated CSV."""
+    return _report(matching.orphaned_tracks(index_of(spark, root), entries_of(spark, root)), out_dir,
+                   "orphaned_tracks")
 
 
 def playlist_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -189,8 +209,9 @@ def library_changes_clean(spark: SparkSession, root: str) -> DataFrame:
     return changes.clean_changes(changes_of(spark, root))
 
 
-def library_index_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return upserted_index_of(spark, root)
+def library_index_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The index after the change feed; with out_dir it replaces the stored index."""
+    return _stored(upserted_index_of(spark, root), out_dir, "library_index")
 
 
 def library_index_asof(spark: SparkSession, root: str) -> DataFrame:
@@ -205,13 +226,14 @@ def index_diff(spark: SparkSession, root: str) -> DataFrame:
     return changes.index_diff(index_of(spark, root), upserted_index_of(spark, root))
 
 
-def shopping_list_after_changes(spark: SparkSession, root: str) -> DataFrame:
+def shopping_list_after_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     m = matching.match_tracks(entries_of(spark, root), upserted_index_of(spark, root), TOLERANCE_MS)
-    return reports.shopping_list(m)
+    return _report(reports.shopping_list(m), out_dir, "shopping_list")
 
 
-def orphaned_tracks_after_changes(spark: SparkSession, root: str) -> DataFrame:
-    return matching.orphaned_tracks(upserted_index_of(spark, root), entries_of(spark, root))
+def orphaned_tracks_after_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _report(matching.orphaned_tracks(upserted_index_of(spark, root), entries_of(spark, root)), out_dir,
+                   "orphaned_tracks")
 
 
 def shopping_list_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -248,8 +270,9 @@ def ingest_collisions(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_collisions(tables.staged_files(spark, root), tables.library_files(spark, root))
 
 
-def ingest_plan(spark: SparkSession, root: str) -> DataFrame:
-    return plan_of(spark, root)
+def ingest_plan(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The ingest plan; nothing is moved. With out_dir the plan is stored as a table."""
+    return _stored(plan_of(spark, root), out_dir, "ingest_plan")
 
 
 def playlist_updates(spark: SparkSession, root: str) -> DataFrame:
@@ -300,8 +323,9 @@ def duration_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 # Exports and workflow --------------------------------------------------------
 
-def playlist_header_check(spark: SparkSession, root: str) -> DataFrame:
-    return csv_exports.header_check(tables.playlist_exports(spark, root), tables.playlist_rows(spark, root))
+def playlist_header_check(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    check = csv_exports.header_check(tables.playlist_exports(spark, root), tables.playlist_rows(spark, root))
+    return _stored(check, out_dir, "playlist_header_check")
 
 
 def device_playlist_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

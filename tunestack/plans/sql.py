@@ -521,7 +521,83 @@ SHOPPING_LIST_AFTER_CHANGES = (
     f"WITH {merged_cte()}, {index_ctes('merged')},{ENTRY_CTES},{matched_cte()} "
     f"SELECT {SHOPPING_COLUMNS} FROM ({shopping()}) ORDER BY {SHOPPING_ORDER}")
 
+def _index_as(files: str, name: str) -> str:
+    """index_ctes over `files`, with CTE names ending in `name`."""
+    return (index_ctes(files).replace("lib_tags", f"lib_tags_{name}").replace("idx0", f"idx0_{name}")
+            .replace("idx AS", f"idx_{name} AS"))
+
+
+INDEX_DIFF = f"""WITH {merged_cte()}, {_index_as('library_files', 'a')}, {_index_as('merged', 'b')}
+SELECT coalesce(a.file_path, b.file_path) AS file_path,
+       CASE WHEN a.file_path IS NULL THEN 'added' WHEN b.file_path IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       a.artist_canonical AS old_artist_canonical, a.title_canonical AS old_title_canonical,
+       a.duration_ms AS old_duration_ms, b.artist_canonical AS new_artist_canonical,
+       b.title_canonical AS new_title_canonical, b.duration_ms AS new_duration_ms
+FROM idx_a a FULL JOIN idx_b b ON a.file_path = b.file_path
+WHERE a.file_path IS NULL OR b.file_path IS NULL
+   OR (a.artist_raw, a.title_raw, a.album_raw, a.artist_canonical, a.title_canonical, a.duration_ms)
+      IS DISTINCT FROM (b.artist_raw, b.title_raw, b.album_raw, b.artist_canonical, b.title_canonical, b.duration_ms)"""
+
+SHOPPING_LIST_CHANGES = f"""WITH {merged_cte()}, {_index_as('library_files', 'a')}, {_index_as('merged', 'b')},
+{ENTRY_CTES},{matched_cte(index='idx_a', label='ma')},{matched_cte(index='idx_b', label='mb')},
+sa AS ({shopping('ma')}), sb AS ({shopping('mb')})
+SELECT coalesce(sa.artist_canonical, sb.artist_canonical) AS artist_canonical,
+       coalesce(sa.title_canonical, sb.title_canonical) AS title_canonical,
+       CASE WHEN sb.artist_canonical IS NULL THEN 'acquired' ELSE 'new_missing' END AS status,
+       coalesce(sa.Artist, sb.Artist) AS Artist, CASE WHEN sb.artist_canonical IS NULL THEN sa.Title ELSE sb.Title END AS Title
+FROM sa FULL JOIN sb ON sa.artist_canonical = sb.artist_canonical AND sa.title_canonical = sb.title_canonical
+WHERE sa.artist_canonical IS NULL OR sb.artist_canonical IS NULL"""
+
+STALE_PLAYLIST_LINKS = f"""{BASE},{owners('m')},{merged_cte()}
+SELECT o.playlist_file, m.file_path, count(*) AS rows
+FROM m JOIN owners o ON m.playlist_name = o.kept_name
+WHERE m.file_path IS NOT NULL AND m.file_path NOT IN (SELECT file_path FROM merged)
+GROUP BY 1, 2"""
+
+RESOLVED = f"""
+st AS (
+  SELECT source, read_error, string_split(source, '/') AS segs, {stem('source')} AS stem, {suffix('source')} AS sfx,
+         nullif({strip(f"coalesce({tag('TPE1')}, {tag('artist')})")}, '') AS artist_tag,
+         nullif({strip(f"coalesce({tag('TALB')}, {tag('album')})")}, '') AS album_tag,
+         nullif({strip(f"coalesce({tag('TIT2')}, {tag('title')})")}, '') AS title_tag
+  FROM staged_files WHERE {suffix('source')} IN ({INGEST})
+),
+rs AS (
+  SELECT *, CASE WHEN segs[1] = 'To Playlist' THEN segs[2:] ELSE segs END AS rel FROM st
+),
+res AS (
+  SELECT source, read_error, stem, sfx, artist_tag, album_tag, title_tag,
+         coalesce(artist_tag, nullif(rel[1], '')) AS artist, coalesce(album_tag, nullif(rel[2], '')) AS album,
+         coalesce(title_tag, stem) AS title
+  FROM rs
+),
+dest AS (
+  SELECT *, CASE WHEN album IS NOT NULL THEN {safe('artist', "'Unknown Artist'")} || '/' ||
+                 {safe('album', "'Unknown Album'")} END AS folder,
+         CASE WHEN album IS NOT NULL THEN {safe('artist', "'Unknown Artist'")} || '/' || {safe('album', "'Unknown Album'")}
+                 || '/' || {safe('title', 'stem')} || '.' || sfx END AS destination
+  FROM res
+)"""
+
+STAGED_RESOLUTION = f"""WITH {RESOLVED}
+SELECT source, artist, album, title, destination, artist_tag IS NULL AS from_path_artist,
+       album_tag IS NULL AS from_path_album, title_tag IS NULL AS from_stem_title
+FROM dest WHERE read_error IS NULL"""
+
+INGEST_COLLISIONS = f"""WITH {RESOLVED}
+SELECT d.source, d.destination,
+       EXISTS (SELECT 1 FROM library_files f WHERE f.file_path = d.destination) AS exists,
+       (SELECT min(f.file_path) FROM library_files f WHERE {folder('f.file_path')} = d.folder
+          AND {canon(stem('f.file_path'))} = {canon('d.title')}) AS duplicate_of
+FROM dest d WHERE d.read_error IS NULL AND d.destination IS NOT NULL"""
+
 REFERENCE_SQL = {
+    "index_diff": INDEX_DIFF,
+    "shopping_list_changes": SHOPPING_LIST_CHANGES,
+    "stale_playlist_links": STALE_PLAYLIST_LINKS,
+    "staged_resolution": STAGED_RESOLUTION,
+    "ingest_collisions": INGEST_COLLISIONS,
+    "device_playlist_export": EXPORT_LOG,
     "library_index_build": LIBRARY_INDEX_BUILD,
     "playlist_entries_load": PLAYLIST_ENTRIES_LOAD,
     "track_matching": TRACK_MATCHING,
