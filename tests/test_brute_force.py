@@ -227,3 +227,22 @@ def test_sketch_estimates_within_bounds(spark, tables, scale):
         lo = gaps[max(0, int((r.q - 0.01) * len(gaps)) - 1)]
         hi = gaps[min(len(gaps) - 1, int((r.q + 0.01) * len(gaps)))]
         assert lo <= r.gap_ms <= hi and r.pairs == len(gaps)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_best_match_lines_list_each_entry_once(spark, tables, scale):
+    entries, index, _ = tables[scale]
+    folder = data_dir(scale)
+    lines = jobs.best_match_m3u8_lines(spark, folder).collect()
+    conf = {(r.source_file, r.row_ord): r for r in jobs.match_confidence(spark, folder).collect()}
+    dropped = {n for r in jobs.safe_name_collisions(spark, folder).collect() for n in r.names if n != r.kept_name}
+    name_of = {(r.source_file, r.row_ord): r.playlist_name for r in entries}
+    linked = sum(1 for k, r in conf.items()
+                 if r.match_class in ("within_tolerance", "duration_unknown") and name_of[k] not in dropped)
+    extinf = [r for r in lines if r.line.startswith("#EXTINF:")]
+    assert len(extinf) == linked
+    by_file = collections.defaultdict(list)
+    for r in lines:
+        by_file[r.playlist_file].append(r.line_no)
+    for nos in by_file.values():
+        assert sorted(nos) == list(range(1, len(nos) + 1))

@@ -43,3 +43,12 @@ def test_results_do_not_depend_on_partitioning(spark):
             assert sorted(map(repr, map(tuple, getattr(jobs, n)(spark, folder).collect()))) == before[n], n
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_incremental_index_equals_full_merge(spark, scale, scratch_dir):
+    folder = data_dir(scale)
+    jobs.library_index_build(spark, folder, scratch_dir)
+    got = jobs.library_index_incremental(spark, folder, f"{scratch_dir}/library_index")
+    want = jobs.library_index_upsert(spark, folder)
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, map(tuple, want.collect())))

@@ -169,3 +169,18 @@ def change_feed_lateness(changes: DataFrame) -> DataFrame:
 
 
 AS_OF = dt.datetime(2026, 12, 24, 0, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def incremental_index(index: DataFrame, changes: DataFrame, as_of=None) -> DataFrame:
+    """Bring a stored library index up to date by re-indexing only changed paths.
+
+    Paths with a deciding event leave the stored index; those whose last
+    event is an upsert come back indexed from the event's state. Untouched
+    rows are copied, so text normalisation runs only on the changed paths.
+    Equals library_index over the merged file table when every event is
+    newer than the scan the index was built from.
+    """
+    last = last_events(changes, as_of)
+    kept = index.join(last.select("file_path"), "file_path", "left_anti")
+    fresh = catalog.library_index(last.filter(F.col("kind") == "upsert").select("file_path", *STATE))
+    return kept.unionByName(fresh)

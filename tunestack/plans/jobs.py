@@ -337,3 +337,18 @@ def device_playlist_export(spark: SparkSession, root: str, out_dir: str | None =
 def full_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Ingest plan, new library, index, matching and every report; summary row."""
     return refresh.full_refresh(spark, root, out_dir)
+
+
+def library_index_incremental(spark: SparkSession, root: str, index_path: str | None = None) -> DataFrame:
+    """The index after the change feed, re-indexing only the changed paths.
+
+    index_path names a stored index (as written by library_index_build);
+    without it the index of the last scan is built first.
+    """
+    index = spark.read.parquet(index_path) if index_path else index_of(spark, root)
+    return changes.incremental_index(index, changes_of(spark, root))
+
+
+def best_match_m3u8_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Device playlist lines that use each entry's single best library file."""
+    return playlists.best_match_m3u8_lines(entries_of(spark, root), index_of(spark, root))
