@@ -20,7 +20,8 @@ def candidates(entries: DataFrame, index: DataFrame, how: str = "left") -> DataF
     """
     lib = index.select(*KEY, "file_path", "artist_raw", "title_raw", "album_raw",
                        F.col("duration_ms").alias("duration_ms_local"))
-    return entries.join(lib, KEY, how)
+    joined = entries.join(lib, KEY, how)
+    return joined.select(*entries.columns, *[c for c in lib.columns if c not in KEY])
 
 
 def apply_duration_tolerance(matched: DataFrame, tolerance_ms: int | None = 3000) -> DataFrame:
