@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tunestack.functions import text as tx
 
+# Made-up artist and title spellings that exercise each normalisation rule.
 CANON = [
     ("Beyoncé", "beyonce"),
     ("Beyoncé", "beyonce"),

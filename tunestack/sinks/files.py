@@ -56,7 +56,9 @@ def write_report(df: DataFrame, folder: str, name: str, when: str | None = None,
     fs, tmp_path, jvm = _hadoop_fs(spark, tmp)
     dest = jvm.org.apache.hadoop.fs.Path(target)
     if fs.exists(dest):
-        fs.delete(dest, True)
+        if not fs.isFile(dest):
+            raise FileExistsError(f"{target} exists and is not a report file")
+        fs.delete(dest, False)
     if single_file:
         part = [s.getPath() for s in fs.listStatus(tmp_path) if s.getPath().getName().startswith("part-")][0]
         fs.rename(part, dest)
