@@ -85,11 +85,34 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_BUILT: dict = {}
+
+
+def _reused(fn):
+    """Reuse the expression built for the same column names in this session.
+
+    Building a long expression costs one JVM call per node; a Column is an
+    unresolved expression, so one built for plain names can serve every
+    DataFrame of the same SparkContext.
+    """
+    def wrapper(*args):
+        if not all(isinstance(a, str) for a in args):
+            return fn(*args)
+        from pyspark import SparkContext
+        key = (id(SparkContext._active_spark_context), fn.__name__, args)
+        if key not in _BUILT:
+            _BUILT[key] = fn(*args)
+        return _BUILT[key]
+    wrapper.__name__, wrapper.__doc__ = fn.__name__, fn.__doc__
+    return wrapper
+
+
 def strip(c) -> Column:
     """Remove leading and trailing Unicode white space (not only spaces)."""
     return F.regexp_replace(_col(c), EDGE_SPACE, "")
 
 
+@_reused
 def ascii_fold(c) -> Column:
     """Drop diacritics from Latin letters, composed or decomposed; case kept.
 
@@ -104,6 +127,7 @@ def ascii_fold(c) -> Column:
     return F.when(src.rlike(NON_ASCII), out).otherwise(src)
 
 
+@_reused
 def canonicalize(c) -> Column:
     """Matching key of an artist or title.
 
@@ -120,6 +144,7 @@ def canonicalize(c) -> Column:
     return F.trim(out)
 
 
+@_reused
 def safe_path_component(c, fallback) -> Column:
     """A value made safe as one file or folder name.
 
@@ -132,6 +157,7 @@ def safe_path_component(c, fallback) -> Column:
     return F.when(out.isNull() | out.isin("", ".", ".."), fb).otherwise(out)
 
 
+@_reused
 def primary_artist(c) -> Column:
     """Text before the first ';', stripped; '' when null. Commas do not split."""
     return F.coalesce(strip(F.substring_index(_col(c), ";", 1)), F.lit(""))
@@ -142,6 +168,7 @@ def file_name(c) -> Column:
     return F.substring_index(_col(c), "/", -1)
 
 
+@_reused
 def file_stem(c) -> Column:
     """File name without its last suffix; the name itself when it has none."""
     name = file_name(c)
@@ -149,6 +176,7 @@ def file_stem(c) -> Column:
     return F.when(stem == "", name).otherwise(stem)
 
 
+@_reused
 def file_suffix(c) -> Column:
     """Lower-case text after the last '.' of the name, '' for none.
 
@@ -169,6 +197,7 @@ def parent_path(c) -> Column:
     return F.regexp_extract(p, r"^(.*)/[^/]*$", 1)
 
 
+@_reused
 def playlist_name(file_col) -> Column:
     """Display name of a playlist export: stem, '_' as spaces, stripped."""
     return strip(F.translate(file_stem(file_col), "_", " "))
@@ -201,6 +230,7 @@ def device_path(c, folder: str = "Music") -> Column:
     return F.concat(F.lit("../" + folder + "/"), p)
 
 
+@_reused
 def tag_value(tags, name: str) -> Column:
     """First value of the first tag called exactly `name`, else null."""
     hit = F.get(F.filter(_col(tags), lambda t: t["name"] == F.lit(name)), 0)
