@@ -42,7 +42,8 @@ def test_list_files_finds_every_file(spark):
 
 def test_read_tags_turns_failures_into_values(spark):
     root, _ = _make_tree()
-    listed = listing.list_files(spark, root, AUDIO_SUFFIXES)
+    found = listing.list_files(spark, root, AUDIO_SUFFIXES)
+    listed = spark.createDataFrame(found.collect(), found.schema)
     os.remove(os.path.join(root, "Music/Deep/x.m4a"))
     rows = {r.file_path: r for r in listing.read_tags(listed, root, fake_reader).collect()}
     assert rows["top.ogg"].read_error == "not an audio file"
