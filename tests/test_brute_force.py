@@ -246,3 +246,12 @@ def test_best_match_lines_list_each_entry_once(spark, tables, scale):
         by_file[r.playlist_file].append(r.line_no)
     for nos in by_file.values():
         assert sorted(nos) == list(range(1, len(nos) + 1))
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0.35, 0.5, 0.8])
+def test_exact_similarity_at_several_thresholds(spark, tables, threshold):
+    from tunestack.operators import similarity
+    truth = exact_pairs(tables["odd"][0])
+    expected = sorted((a, b, s, u) for (a, b), (s, u, j) in truth.items() if j >= threshold)
+    got = similarity.playlist_similarity(jobs.entries_of(spark, data_dir("odd")), threshold).collect()
+    assert sorted((r.playlist_a, r.playlist_b, r.shared, r.union_size) for r in got) == expected

@@ -49,14 +49,21 @@ def playlist_similarity(entries: DataFrame, threshold: float = 0.5) -> DataFrame
     ranked = rank_within(sets.join(freq, "track"), ["playlist_name"], ["freq", "track"], "pos")
     ranked = ranked.join(sizes, "playlist_name")
     prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
-    prefix = ranked.filter(F.col("pos") <= prefix_len).select("playlist_name", "track", "size")
+    prefix = ranked.filter(F.col("pos") <= prefix_len).select("playlist_name", "track", "size", "pos")
     a, b = prefix.alias("a"), prefix.alias("b")
-    cand = a.join(b, "track").filter(
+    meets = a.join(b, "track").filter(
         (F.col("a.playlist_name") < F.col("b.playlist_name"))
         & (F.col("b.size") >= F.lit(threshold) * F.col("a.size"))
-        & (F.col("a.size") >= F.lit(threshold) * F.col("b.size"))
-    ).select(F.col("a.playlist_name").alias("playlist_a"), F.col("b.playlist_name").alias("playlist_b"),
-             F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b")).distinct()
+        & (F.col("a.size") >= F.lit(threshold) * F.col("b.size")))
+    cand = meets.groupBy(F.col("a.playlist_name").alias("playlist_a"), F.col("b.playlist_name").alias("playlist_b"),
+                         F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b")).agg(
+        F.count(F.lit(1)).alias("seen"), F.max("a.pos").alias("pos_a"), F.max("b.pos").alias("pos_b"))
+    # Positional filter (Xiao et al., 2008): every shared track ordered before
+    # the last shared prefix track lies in both prefixes, so the overlap is
+    # at most seen + the tracks left after it in the shorter remainder.
+    bound = F.col("seen") + F.least(F.col("size_a") - F.col("pos_a"), F.col("size_b") - F.col("pos_b"))
+    needed = F.lit(threshold / (1 + threshold)) * (F.col("size_a") + F.col("size_b"))
+    cand = cand.filter(bound >= needed - F.lit(1e-9)).select("playlist_a", "playlist_b", "size_a", "size_b")
     # Verify from the smaller side: each candidate costs min(|a|, |b|) rows.
     small_is_a = F.col("size_a") <= F.col("size_b")
     cand = cand.select("*", F.when(small_is_a, F.col("playlist_a")).otherwise(F.col("playlist_b")).alias("probe"),
