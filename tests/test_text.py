@@ -1,7 +1,6 @@
 """Scalar cases of the text expressions, run as Spark column expressions."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tunestack.functions import text as tx
 
