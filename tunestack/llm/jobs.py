@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, fingerprints
+from . import byte_bpe, exact_dedup, fingerprints, language_id, packing, sharding, simhash, token_counts, toxicity
+from .vocabulary import read_file
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -40,3 +41,66 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         fingerprints.as_hex("own").alias("fingerprint"), fingerprints.as_hex("changed").alias("edited_fingerprint"),
         fingerprints.likeness("own", "changed").alias("near_edited"),
         fingerprints.likeness("own", "next_own").alias("near_next"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, one row per piece."""
+    pieces = packing.pack(documents(spark, root), read_file("byte_bpe_50k.json", tokenizers))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_lengths(spark: SparkSession, root: str, tokenizers: str | None = None, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of `limit` tokens."""
+    docs = token_counts.with_token_count(documents(spark, root).select("doc_id", "text"),
+                                         read_file("byte_bpe_50k.json", tokenizers))
+    return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+                       (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def encoded_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's ids and of the bytes that they decode to.
+
+    split_tokens counts the tokens that start inside a character.
+    """
+    ranks = read_file("byte_bpe_50k.tiktoken", tokenizers)
+    docs = byte_bpe.encode(documents(spark, root).select("doc_id", "text"), ranks)
+    docs = docs.select("doc_id", F.col("encoded.ids").alias("ids"), F.col("encoded.split").alias("split_tokens"))
+    return docs.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decoded(F.col("ids"), spark, ranks), 256).alias("decoded_sha256"), "split_tokens")
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the labelled ones."""
+    docs = documents(spark, root)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_id.learn(docs.filter(~held_out))
+    return language_id.predict(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"),
+        F.col("language.score").alias("score"))
+
+
+def byte_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes."""
+    return sharding.shard_documents(documents(spark, root), 8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The toxic documents: one row for each whose probability is over one half.
+
+    The quality label comes first in the chain, because it tells toxic prose
+    from noise.
+    """
+    docs = documents(spark, root)
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
+    model = toxicity.learn(docs, labels, ["quality", "toxic"])
+    return toxicity.score(docs.select("doc_id", "text"), model).select("doc_id", "scores.*").select(
+        "doc_id", F.col("toxic").alias("toxicity"), F.col("quality"), (F.col("toxic") > 0.5).alias("toxic")).filter("toxic")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates of each document, by SimHash of three-word shingles."""
+    docs = simhash.near_duplicates(documents(spark, root), shingle=3, budget=3)
+    return docs.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
