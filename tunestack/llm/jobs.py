@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, exact_dedup, fingerprints, language_id, packing, sharding, simhash, token_counts, toxicity
+from . import byte_bpe, exact_dedup, fingerprints, language_id, packing, sharding, simhash, substring_dedup, \
+    token_counts, toxicity
 from .vocabulary import read_file
 
 
@@ -104,3 +105,8 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates of each document, by SimHash of three-word shingles."""
     docs = simhash.near_duplicates(documents(spark, root), shingle=3, budget=3)
     return docs.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one has."""
+    return substring_dedup.repeated_spans(documents(spark, root)).select("doc_id", "n_words", "n_removed", "kept_sha256")
