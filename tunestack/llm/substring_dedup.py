@@ -31,6 +31,8 @@ from ..session import shared_dir
 
 #: A passage in many documents is spread over so many keys.
 SALTS = 16
+#: So many document ids (16 MB) are sent to every executor at most.
+MOST_IDS = 1_000_000
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -178,9 +180,10 @@ def repeated_spans(docs: DataFrame, window: int = 50, phrase: int = 15) -> DataF
     firsts = read.filter(F.col("n_words") >= window).groupBy("sha").agg(F.min("doc_id").alias("doc_id"))
     own = read.join(firsts.select("doc_id"), "doc_id", "left_semi") \
         .select(F.col("doc_id").alias("order"), F.inline(F.arrays_zip("hash", "at")))
-    known = _shared(own, ["hash"]).groupBy(F.col("order").alias("doc_id")).agg(F.collect_list("at").alias("known"))
+    known = _shared(own, ["hash"]).groupBy(F.col("order").alias("doc_id")) \
+        .agg(F.collect_list("at").alias("known")).checkpoint()
 
-    @F.pandas_udf("key array<bigint>, check array<int>, at array<int>")
+    @F.pandas_udf("key array<bigint>, check array<smallint>, at array<int>")
     def located(texts: pd.Series, known: pd.Series) -> pd.DataFrame:
         rows = []
         for k in range(0, len(texts), 200):
@@ -188,9 +191,12 @@ def repeated_spans(docs: DataFrame, window: int = 50, phrase: int = 15) -> DataF
             for text, found in zip(batch, occurrences(batch, list(known[k:k + 200]), phrase)):
                 at = _windows(text, found, window, phrase)
                 rows.append((text.hashes(window, BASES[0])[at].view("i8"),
-                             (text.hashes(window, BASES[1])[at] >> np.uint64(33)).astype("i4"), at.astype("i4")))
+                             (text.hashes(window, BASES[1])[at] >> np.uint64(49)).astype("i2"), at.astype("i4")))
         return pd.DataFrame(rows, columns=["key", "check", "at"])
 
+    # Most documents share nothing. While the ids of the others are few, texts are picked before they are moved.
+    if known.count() <= MOST_IDS:
+        docs = docs.join(F.broadcast(known.select("doc_id")), "doc_id", "left_semi")
     recurring = docs.join(known, "doc_id").select("doc_id", "text", located("text", "known").alias("w")).checkpoint()
     windows = recurring.select(F.col("doc_id").alias("order"), F.inline(F.arrays_zip("w.key", "w.check", "w.at")))
     repeated = _shared(windows, ["key", "check"]).filter("order > owner") \
@@ -213,4 +219,5 @@ def repeated_spans(docs: DataFrame, window: int = 50, phrase: int = 15) -> DataF
         "doc_id", "n_words",
         F.when(copy, F.col("n_words")).otherwise(F.coalesce("part.n_removed", F.lit(0))).alias("n_removed"),
         F.when(copy, every).otherwise(F.col("part.spans")).alias("spans"),
-        F.when(copy, F.sha2(F.lit(""), 256)).otherwise(F.lower(F.hex(F.coalesce("part.sha", "sha")))).alias("kept_sha256"))
+        F.when(copy, F.sha2(F.lit(""), 256)).otherwise(F.lower(F.hex(F.coalesce("part.sha", "sha")))).alias("kept_sha256")) \
+        .dropDuplicates(["doc_id"])
