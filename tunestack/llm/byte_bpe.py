@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .vocabulary import PATTERN, byte_characters, chunked
+from .vocabulary import PATTERN, byte_characters, byte_level_ids
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -50,12 +50,11 @@ def tokenizer_of(ranks: dict[bytes, int], pattern: str = PATTERN) -> str:
 
 
 @lru_cache(maxsize=1)
-def _parts(tokenizer: str):
-    """A function from a text to the ids of its chunks, kept for the tasks that follow in a worker."""
+def _encoder(tokenizer: str):
+    """A function from a text to its ids as bytes, kept for the tasks that follow in a worker."""
     from tokenizers import Tokenizer
 
-    tok = Tokenizer.from_str(tokenizer)
-    return chunked(lambda c: np.array(tok.encode(c, add_special_tokens=False).ids, "<u4").tobytes())
+    return byte_level_ids(Tokenizer.from_str(tokenizer).model, "I")
 
 
 def positions(ids: np.ndarray, lengths: np.ndarray, text: bytes) -> tuple[np.ndarray, int]:
@@ -85,9 +84,9 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     @F.pandas_udf("ids binary, starts array<int>, split long")
     def encoded(texts: pd.Series) -> pd.DataFrame:
         tokenizer, lengths = shared.value
-        parts, rows = _parts(tokenizer), []
+        encoder, rows = _encoder(tokenizer), []
         for text in texts.fillna(""):
-            ids = b"".join(parts(text))
+            ids = encoder(text)
             rows.append((ids, *positions(np.frombuffer(ids, "<u4"), lengths, text.encode())))
         return pd.DataFrame(rows, columns=["ids", "starts", "split"])
 

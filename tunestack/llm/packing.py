@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from .vocabulary import chunked
+from .vocabulary import byte_level_ids
 
 STREAM = "part int, start long, doc_id long, doc_tokens long, ids binary"
 
@@ -41,8 +41,8 @@ def _encoder(tokenizer: bytes, kind: str):
     pre = spec.get("pre_tokenizer") or {}
     if spec.get("normalizer") or pre.get("type") != "ByteLevel" or pre["add_prefix_space"] or not pre["use_regex"]:
         return whole
-    parts = chunked(whole)
-    return lambda text: whole(text) if any(m in text for m in marks) else b"".join(parts(text))
+    plain = byte_level_ids(tok.model, np.dtype(kind).char)
+    return lambda text: whole(text) if any(m in text for m in marks) else plain(text)
 
 
 def pack(docs: DataFrame, tokenizer: bytes, window: int = 2048, end_id: int = 1) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 #: The split pattern of byte-level tokenizers: contractions, letters, digits, other signs, white space.
@@ -43,7 +44,7 @@ def read_file(name: str, folder: str | None = None) -> bytes:
 class Memo(dict):
     """Remembers the results of a function, and starts anew when full."""
 
-    def __init__(self, function: Callable, most: int = 500_000):
+    def __init__(self, function: Callable, most: int = 400_000):
         self.function, self.most = function, most
 
     def __missing__(self, key):
@@ -53,7 +54,7 @@ class Memo(dict):
         return value
 
 
-def chunked(encode: Callable, most: int = 500_000) -> Callable[[str], Iterator]:
+def chunked(encode: Callable, most: int = 400_000) -> Callable[[str], Iterator]:
     """A function from a text to the results of `encode` for its chunks, in order."""
     words = Memo(lambda w: encode(" " + w), most)
 
@@ -68,3 +69,24 @@ def chunked(encode: Callable, most: int = 500_000) -> Callable[[str], Iterator]:
         yield from map(words.__getitem__, rest)
 
     return results
+
+
+def byte_level_ids(model, code: str) -> Callable[[str], bytes]:
+    """A function from a text to its ids, for a byte-level model of the tokenizers library.
+
+    `code` is the type of an id as in the array module. Going to the model
+    itself saves the alignment of tokens and text, which costs more than the
+    merges.
+    """
+    import regex
+
+    split = regex.compile(PATTERN)
+    letters = dict(enumerate(byte_characters()))
+
+    def encode(word: str) -> bytes:
+        spelled = word.encode().decode("latin-1").translate(letters)
+        return array(code, [t.id for t in model.tokenize(spelled)]).tobytes()
+
+    words = Memo(encode)  # chunks differ more than words, by the signs around them
+    parts = chunked(lambda chunk: b"".join(map(words.__getitem__, split.findall(chunk))))
+    return lambda text: b"".join(parts(text))
