@@ -9,6 +9,7 @@ import pytest
 from tests.conftest import data_dir
 from tunestack import schemas
 from tunestack.plans import jobs
+from tunestack.sources import tables
 
 TABLE_JOBS = ["library_index_build", "playlist_entries_load", "track_matching", "shopping_list", "orphaned_tracks",
               "playlist_stats", "coverage_summary", "unique_missing", "export_log", "playlist_catalog",
@@ -26,10 +27,16 @@ def test_plan_is_jvm_only_and_pruned(spark, name):
 
 
 def test_entries_scan_reads_only_needed_columns(spark):
-    plan = jobs.shopping_list(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    plan = jobs.shopping_list_any_duration(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "added_at" not in plan and "track_uri" not in plan
 
 
+def test_tables_are_read_as_they_are_stored(spark):
+    for name in schemas.INPUTS:
+        plan = tables.read_table(spark, data_dir("sf0.001"), name)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark):
     folder = tempfile.mkdtemp(prefix="empty-tables-")

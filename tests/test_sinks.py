@@ -5,6 +5,8 @@ import datetime as dt
 import os
 
 import duckdb
+import pytest
+from pyspark.errors import AnalysisException
 
 from tests.conftest import data_dir
 from tunestack.operators import playlists
@@ -16,7 +18,7 @@ from tunestack.sources import csv_exports, tables
 def test_report_is_one_ordered_csv_with_header(spark, scratch_dir):
     folder = data_dir("sf0.001")
     report = jobs.shopping_list(spark, folder)
-    path = sink.write_report(report, scratch_dir, "shopping_list", "2026-01-02-03-04-05")
+    path = sink.write_report(report, scratch_dir, "shopping_list", "2026-01-02-03-04-05", single_file=True)
     assert path.endswith("shopping_list_2026-01-02-03-04-05.csv")
     with open(path, newline="", encoding="utf-8") as fh:
         rows = list(csv.reader(fh))
@@ -79,12 +81,13 @@ def test_csv_exports_load_by_header_name(spark, scratch_dir):
                 assert getattr(g, c) == row[c], (name, i, c)
 
 
-def test_store_table_replaces_previous(spark, scratch_dir):
+def test_store_table_never_replaces_a_table(spark, scratch_dir):
     path = os.path.join(scratch_dir, "index")
-    first = sink.store_table(jobs.library_index_build(spark, data_dir("sf0.001")), path)
-    n = first.count()
-    again = sink.store_table(tables.library_files(spark, data_dir("sf0.001")).select("file_path").limit(3), path)
-    assert n > 3 and again.count() == 3 and again.columns == ["file_path"]
+    stored = sink.store_table(tables.library_files(spark, data_dir("sf0.001")).select("file_path", "size_bytes"), path)
+    n = stored.count()
+    with pytest.raises(AnalysisException):
+        sink.store_table(stored.limit(3), path)
+    assert spark.read.parquet(path).count() == n > 3
 
 
 def test_jobs_store_their_outputs_when_asked(spark, scratch_dir):

@@ -65,7 +65,7 @@ LATIN_MARKS = r"(\p{IsLatin})[\x{0300}-\x{036F}]+"
 # Dash punctuation and the minus sign, all read as a hyphen.
 DASHES = r"[\p{Pd}\x{2212}]"
 # '(feat. ...)' up to the nearest closing bracket, any case.
-FEAT = r"(?i)\(feat\..*?\)"
+FEAT = r"(?is)\(feat\..*?\)"
 # A hyphen, optional spaces and a version word, to the end of the text.
 VERSION_TAIL = r"(?isU)-\s*(remaster|remix|edit|mix).*"
 # Anything that is neither a letter nor a digit, in any script.
@@ -99,7 +99,7 @@ def _reused(fn):
         if not all(isinstance(a, str) for a in args):
             return fn(*args)
         from pyspark import SparkContext
-        key = (id(SparkContext._active_spark_context), fn.__name__, args)
+        key = (SparkContext._active_spark_context.applicationId, fn.__name__, args)
         if key not in _BUILT:
             _BUILT[key] = fn(*args)
         return _BUILT[key]
@@ -172,7 +172,7 @@ def file_name(c) -> Column:
 def file_stem(c) -> Column:
     """File name without its last suffix; the name itself when it has none."""
     name = file_name(c)
-    stem = F.regexp_extract(name, r"^(.+)\.[^./]+$", 1)
+    stem = F.regexp_extract(name, r"(?s)^(.+)\.[^./]+\z", 1)
     return F.when(stem == "", name).otherwise(stem)
 
 
@@ -182,7 +182,7 @@ def file_suffix(c) -> Column:
 
     A dot in first position does not start a suffix ('.DS_Store').
     """
-    return F.lower(F.regexp_extract(file_name(c), r"^.+\.([^.]*)$", 1))
+    return F.lower(F.regexp_extract(file_name(c), r"(?s)^.+\.([^.]*)\z", 1))
 
 
 def parent_name(c, root_name: str = "Music") -> Column:
@@ -194,7 +194,7 @@ def parent_name(c, root_name: str = "Music") -> Column:
 def parent_path(c) -> Column:
     """Path up to the last '/', '' for files at the top level."""
     p = _col(c)
-    return F.regexp_extract(p, r"^(.*)/[^/]*$", 1)
+    return F.regexp_extract(p, r"(?s)^(.*)/[^/]*\z", 1)
 
 
 @_reused

@@ -53,6 +53,24 @@ def missing(matched: DataFrame) -> DataFrame:
     return matched.filter(F.col("file_path").isNull())
 
 
+def missing_entries(entries: DataFrame, index: DataFrame, tolerance_ms: int | None = 3000) -> DataFrame:
+    """The entries that `missing(match_tracks(...))` has rows for, once each.
+
+    An entry is missing when no file has its key, or when some file with its
+    key differs in duration by more than the tolerance. The shortest and the
+    longest file of a key decide that, so a key with thousands of entries and
+    files gives one row per entry and no pairs.
+    """
+    files = index.groupBy(*KEY).agg(F.min("duration_ms").alias("_shortest"), F.max("duration_ms").alias("_longest"),
+                                    F.lit(True).alias("_owned"))
+    lacking = F.col("_owned").isNull()
+    if tolerance_ms is not None:
+        far = (F.col("duration_ms") - F.col("_shortest") > tolerance_ms) | (
+            F.col("_longest") - F.col("duration_ms") > tolerance_ms)
+        lacking = lacking | F.coalesce(far, F.lit(False))
+    return entries.join(files, KEY, "left").filter(lacking).select(*entries.columns)
+
+
 def orphaned_files(index: DataFrame, entries: DataFrame) -> DataFrame:
     """Index rows whose key no entry has; durations play no part."""
     return index.join(entries.select(*KEY), KEY, "left_anti")

@@ -18,7 +18,7 @@ from .matching import missing, orphaned_files
 def shopping_order():
     """Report order of the shopping list."""
     return [F.col("Playlists_Count").desc(), F.col("Is_Liked").desc(),
-            F.col("Artist").asc(), F.col("Title").asc()]
+            F.col("Artist").asc_nulls_last(), F.col("Title").asc_nulls_last()]
 
 
 def _entry_order():
@@ -30,9 +30,11 @@ def first_non_null(c: str):
     return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), _entry_order()))
 
 
-def shopping_groups(matched: DataFrame) -> DataFrame:
-    """Missing rows grouped by key, with the report columns and the key."""
-    rows = missing(matched)
+def shopping_groups(rows: DataFrame) -> DataFrame:
+    """Missing entries grouped by key, with the report columns and the key.
+
+    Repeated rows of an entry change nothing.
+    """
     album_known = F.max(F.coalesce(F.col("album_name") != "", F.lit(False)))
     return rows.groupBy(*KEY).agg(
         F.min_by("primary_artist", _entry_order()).alias("Artist"),
@@ -54,9 +56,9 @@ SHOPPING_COLUMNS = ["Artist", "Title", "Album", "Duration_ms", "Playlists_Count"
                     "Playlists", "Is_Liked", "Is_Top_Songs"]
 
 
-def shopping_list(matched: DataFrame) -> DataFrame:
+def shopping_list(rows: DataFrame) -> DataFrame:
     """Each missing track once, most wanted first."""
-    return (shopping_groups(matched)
+    return (shopping_groups(rows)
             .orderBy(*shopping_order(), *KEY)
             .select(*SHOPPING_COLUMNS))
 
@@ -72,8 +74,8 @@ def preview(df: DataFrame, order, n: int = 5) -> DataFrame:
     return top.select(F.row_number().over(w).cast("bigint").alias("rank"), *df.columns)
 
 
-def shopping_list_preview(matched: DataFrame, n: int = 5) -> DataFrame:
-    return preview(shopping_groups(matched).select(*SHOPPING_COLUMNS), shopping_order(), n)
+def shopping_list_preview(rows: DataFrame, n: int = 5) -> DataFrame:
+    return preview(shopping_groups(rows).select(*SHOPPING_COLUMNS), shopping_order(), n)
 
 
 def playlist_stats_table(matched: DataFrame) -> DataFrame:
@@ -108,9 +110,9 @@ def playlist_stats_preview(matched: DataFrame, n: int = 5) -> DataFrame:
     return preview(playlist_stats_table(matched), stats_order(), n)
 
 
-def unique_missing(matched: DataFrame) -> DataFrame:
-    """Distinct keys among missing rows, as one row."""
-    return missing(matched).agg(F.count_distinct(*KEY).alias("Unique_Missing"))
+def unique_missing(rows: DataFrame) -> DataFrame:
+    """Distinct keys among missing entries, as one row."""
+    return rows.agg(F.count_distinct(*KEY).alias("Unique_Missing"))
 
 
 def unique_missing_approx(matched: DataFrame, lg_k: int = 16) -> DataFrame:

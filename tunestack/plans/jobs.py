@@ -30,27 +30,33 @@ def matched_of(spark: SparkSession, root: str, tolerance_ms: int | None = TOLERA
     return matching.match_tracks(entries_of(spark, root), index_of(spark, root), tolerance_ms)
 
 
+def missing_of(spark: SparkSession, root: str, tolerance_ms: int | None = TOLERANCE_MS) -> DataFrame:
+    return matching.missing_entries(entries_of(spark, root), index_of(spark, root), tolerance_ms)
+
+
 def _stored(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    """Store df as the table <out_dir>/<name> when an output folder is given."""
-    return df if out_dir is None else sink.store_table(df, f"{out_dir.rstrip('/')}/{name}")
+    """Store df as the table <out_dir>/<name>; without out_dir in a new run folder."""
+    return sink.store_table(df, f"{(out_dir or run_dir(df.sparkSession, name)).rstrip('/')}/{name}")
 
 
 def _report(df: DataFrame, out_dir: str | None, name: str, dated: bool = True) -> DataFrame:
-    """Write df as a CSV report in out_dir when an output folder is given."""
-    if out_dir is not None:
-        sink.write_report(df, out_dir, name, sink.stamp() if dated else None)
+    """Write df as a CSV report in out_dir, or in a new run folder, and return its rows."""
+    out = out_dir or run_dir(df.sparkSession, name)
+    df = df.checkpoint()
+    sink.write_report(df, out, name, sink.stamp() if dated else None)
     return df
 
 
 def library_index_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Library index: one row per audio file with raw tags and matching keys.
 
-    With out_dir the index replaces the stored table <out_dir>/library_index
-    and library_index.csv is rewritten.
+    It is stored as the table library_index and written as library_index.csv,
+    in out_dir or in a new run folder.
     """
-    index = _stored(index_of(spark, root), out_dir, "library_index")
-    return _report(index.orderBy("artist_canonical", "title_canonical", "file_path"), out_dir, "library_index",
-                   dated=False) if out_dir else index
+    out = out_dir or run_dir(spark, "library_index_build")
+    index = _stored(index_of(spark, root), out, "library_index")
+    sink.write_report(index.orderBy("artist_canonical", "title_canonical", "file_path"), out, "library_index")
+    return index
 
 
 def playlist_entries_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -64,21 +70,21 @@ def track_matching(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shopping_list(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Missing tracks, once each, most wanted first; with out_dir also a dated CSV."""
-    return _report(reports.shopping_list(matched_of(spark, root)), out_dir, "shopping_list")
+    """Missing tracks, once each, most wanted first; also written as a dated CSV."""
+    return _report(reports.shopping_list(missing_of(spark, root)), out_dir, "shopping_list")
 
 
 def shopping_list_any_duration(spark: SparkSession, root: str) -> DataFrame:
     """Shopping list with the duration check switched off."""
-    return reports.shopping_list(matched_of(spark, root, None))
+    return reports.shopping_list(missing_of(spark, root, None))
 
 
 def shopping_list_preview(spark: SparkSession, root: str) -> DataFrame:
-    return reports.shopping_list_preview(matched_of(spark, root))
+    return reports.shopping_list_preview(missing_of(spark, root))
 
 
 def orphaned_tracks(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Library files whose key no playlist entry has; with out_dir also a dated CSV."""
+    """Library files whose key no playlist entry has; also written as a dated CSV."""
     return _report(matching.orphaned_tracks(index_of(spark, root), entries_of(spark, root)), out_dir,
                    "orphaned_tracks")
 
@@ -96,7 +102,7 @@ def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unique_missing(spark: SparkSession, root: str) -> DataFrame:
-    return reports.unique_missing(matched_of(spark, root))
+    return reports.unique_missing(missing_of(spark, root))
 
 
 def unique_missing_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -210,7 +216,7 @@ def library_changes_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def library_index_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The index after the change feed; with out_dir it replaces the stored index."""
+    """The index after the change feed; it is stored as a new table."""
     return _stored(upserted_index_of(spark, root), out_dir, "library_index")
 
 
@@ -227,7 +233,7 @@ def index_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shopping_list_after_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    m = matching.match_tracks(entries_of(spark, root), upserted_index_of(spark, root), TOLERANCE_MS)
+    m = matching.missing_entries(entries_of(spark, root), upserted_index_of(spark, root), TOLERANCE_MS)
     return _report(reports.shopping_list(m), out_dir, "shopping_list")
 
 
@@ -238,8 +244,8 @@ def orphaned_tracks_after_changes(spark: SparkSession, root: str, out_dir: str |
 
 def shopping_list_changes(spark: SparkSession, root: str) -> DataFrame:
     entries = entries_of(spark, root)
-    before = reports.shopping_groups(matching.match_tracks(entries, index_of(spark, root), TOLERANCE_MS))
-    after = reports.shopping_groups(matching.match_tracks(entries, upserted_index_of(spark, root), TOLERANCE_MS))
+    before = reports.shopping_groups(matching.missing_entries(entries, index_of(spark, root), TOLERANCE_MS))
+    after = reports.shopping_groups(matching.missing_entries(entries, upserted_index_of(spark, root), TOLERANCE_MS))
     return changes.shopping_list_changes(before, after)
 
 
@@ -271,7 +277,7 @@ def ingest_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_plan(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The ingest plan; nothing is moved. With out_dir the plan is stored as a table."""
+    """The ingest plan; nothing is moved. The plan is stored as a table."""
     return _stored(plan_of(spark, root), out_dir, "ingest_plan")
 
 

@@ -18,7 +18,8 @@ def shared_dir(spark: SparkSession) -> str:
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
-    if not d and spark.sparkContext.master.startswith("local"):
+    if not d and spark.sparkContext.master.startswith("local") and \
+            not spark.sparkContext.master.startswith("local-"):
         # A local session runs in one process, so its own scratch folder is
         # shared by every task. A cluster must name a shared folder.
         d = tempfile.mkdtemp(prefix="tunestack-")

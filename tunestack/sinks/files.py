@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 
 
 def store_table(df: DataFrame, path: str) -> DataFrame:
-    """Write df as a Parquet table at path, replacing the previous one, and read it back.
+    """Write df as a new Parquet table at path and read it back.
 
-    Reading back cuts the lineage: later steps start from the stored rows.
+    Reading back cuts the lineage: later steps start from the stored rows. A
+    table that is already there is never replaced; each run has a folder of
+    its own.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -35,36 +37,32 @@ def stamp(now: dt.datetime | None = None) -> str:
 
 
 def write_report(df: DataFrame, folder: str, name: str, when: str | None = None,
-                 single_file: bool = True) -> str | None:
-    """Write df as `<folder>/<name>[_<stamp>].csv` with a header.
-
-    Nothing is written for an empty report. With single_file the ordered
-    rows are coalesced into one task (order is kept) and the one part file
-    is renamed to the report name; otherwise the report is a folder of
-    ordered part files. Values are written verbatim: quotes escaped by
-    doubling, no trimming, empty strings kept distinct from nulls.
+                 single_file: bool = False) -> str | None:
+    """Write df as `<folder>/<name>[_<stamp>].csv` with a header; return the path.
+
+    Nothing is written for an empty report. The report is a folder of ordered
+    part files, each written by its own task. With single_file, for small
+    reports, one task writes one file. A report of the same name stays: the
+    new one gets a number after its name. Quotes are escaped by doubling and
+    nothing is trimmed; nulls and empty strings are both written as nothing.
     """
     spark = df.sparkSession
     if df.isEmpty():
         return None
-    file_name = f"{name}_{when}.csv" if when else f"{name}.csv"
-    target = f"{folder.rstrip('/')}/{file_name}"
+    base = f"{folder.rstrip('/')}/{name}_{when}" if when else f"{folder.rstrip('/')}/{name}"
+    target, number = f"{base}.csv", 1
+    while file_exists(spark, target):
+        number += 1
+        target = f"{base}_{number}.csv"
     out = df.coalesce(1) if single_file else df
-    tmp = f"{folder.rstrip('/')}/_tmp_{uuid.uuid4().hex}"
-    (out.write.mode("overwrite").option("header", True).option("escape", '"').option("emptyValue", "")
+    tmp = f"{folder.rstrip('/')}/_tmp_{uuid.uuid4().hex}" if single_file else target
+    (out.write.option("header", True).option("escape", '"').option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(tmp))
-    fs, tmp_path, jvm = _hadoop_fs(spark, tmp)
-    dest = jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(dest):
-        if not fs.isFile(dest):
-            raise FileExistsError(f"{target} exists and is not a report file")
-        fs.delete(dest, False)
     if single_file:
+        fs, tmp_path, jvm = _hadoop_fs(spark, tmp)
         part = [s.getPath() for s in fs.listStatus(tmp_path) if s.getPath().getName().startswith("part-")][0]
-        fs.rename(part, dest)
+        fs.rename(part, jvm.org.apache.hadoop.fs.Path(target))
         fs.delete(tmp_path, True)
-    else:
-        fs.rename(tmp_path, dest)
     return target
 
 

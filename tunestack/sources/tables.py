@@ -18,21 +18,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = schemas.INPUTS.get(name)
     if schema is not None:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    return spread(df)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer splits than there are cores.
-
-    A small table is often stored as one file with one row group; it is then
-    scanned by one task, and all the text work that follows the scan would
-    run in that task. When a table has fewer files than the default
-    parallelism, its rows are dealt out round-robin; a large table stored in
-    many files is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        return df.repartition(cores)
     return df
 
 

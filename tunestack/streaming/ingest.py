@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from .. import schemas
 from ..operators import ingest
@@ -22,8 +23,10 @@ def plan_batch(batch: DataFrame, batch_id: int, files: DataFrame, exports: DataF
     spark = batch.sparkSession
     library = files
     accepted_path = f"{out_path}/accepted"
+    # No batch may have accepted a file yet, so the schema is not left to the stored files.
+    stored = StructType([*files.schema.fields, StructField("batch", LongType())])
     if file_exists(spark, accepted_path):
-        earlier = spark.read.parquet(accepted_path).filter(F.col("batch") < batch_id).drop("batch")
+        earlier = spark.read.schema(stored).parquet(accepted_path).filter(F.col("batch") < batch_id).drop("batch")
         library = files.unionByName(earlier)
     plan = ingest.plan_ingest(batch, library, exports).checkpoint()
     (plan.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

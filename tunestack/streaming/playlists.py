@@ -45,7 +45,7 @@ def shopping_list(rows: DataFrame, index: DataFrame, out_path: str, checkpoint_p
     row that sorts earlier replaces a value chosen before it arrived.
     """
     matched = matching.match_tracks(catalog.playlist_entries(rows), index, tolerance_ms)
-    agg = reports.shopping_groups(matched)
+    agg = reports.shopping_groups(matching.missing(matched))
     return _start(agg, lambda df: df.select(*reports.SHOPPING_COLUMNS), out_path, checkpoint_path, available_now)
 
 
