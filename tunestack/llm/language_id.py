@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -74,18 +74,18 @@ class LanguageFilter:
         return n, out.clip(0, 1)
 
 
-def _sample(docs: DataFrame, most: int) -> DataFrame:
-    """At most `most` documents of each language, chosen by the hash of their id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = docs.filter("lang is not null and text is not null").select("doc_id", "lang") \
-        .withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= most)
-    return docs.select("doc_id", "text").join(ids.select("doc_id", "lang"), "doc_id").select("lang", "text")
+def _sample(docs: DataFrame, size: int) -> DataFrame:
+    """About `size` documents of each language, or all if it has fewer, chosen by the hash of their id."""
+    docs = docs.filter("lang is not null and text is not null").select("doc_id", "text", "lang")
+    counts = docs.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    return docs.join(F.broadcast(counts), "lang").filter(place < size / F.col("n")).select("lang", "text")
 
 
 def learn(docs: DataFrame, per_language: int = 2000, least_share: float = 5e-5) -> LanguageFilter:
     """Learn a filter from documents with columns doc_id, text and lang.
 
-    The sample is bounded: `per_language` documents of each language, whole.
+    The sample is bounded: about `per_language` documents of each language, whole.
     A language knows the trigrams that make up at least `least_share` of its
     text and a fifth of their share in any other language, so passages in a
     foreign language do not count. Without labelled documents the filter has
