@@ -45,13 +45,13 @@ def test_ids_are_those_of_the_rank_library_and_decode_to_the_text(spark, docs):
     content = read_file("byte_bpe_50k.tiktoken")
     ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, content.splitlines())}
     own = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    coded = byte_bpe.encode(docs, content).select("doc_id", "text", "encoded.*")
+    coded = byte_bpe.encode(docs, content, round_trip=True).select("doc_id", "text", "encoded.*")
     rows = coded.withColumn("back", byte_bpe.decoded(F.col("ids"), spark, content)).collect()
     assert len(rows) == len(texts())
     for r in rows:
         ids = own.encode_ordinary(r.text or "")
         assert np.frombuffer(r.ids, "<u4").tolist() == ids
-        assert bytes(r.back).decode() == (r.text or "")
+        assert bytes(r.back).decode() == bytes(r.decoded).decode() == (r.text or "")
         offsets = own.decode_with_offsets(ids)[1] if ids else []
         assert r.split == sum(own.decode_single_token_bytes(i)[0] & 0xC0 == 0x80 for i in ids)
         assert all(a == b for a, b, i in zip(r.starts, offsets, ids) if own.decode_single_token_bytes(i)[0] & 0xC0 != 0x80)

@@ -69,26 +69,36 @@ def positions(ids: np.ndarray, lengths: np.ndarray, text: bytes) -> tuple[np.nda
     return (np.cumsum(lead, dtype="i4") - 1)[first], len(ids) - int(lead[first].sum())
 
 
-def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
+def text_of(ids: bytes, tokens: list[bytes]) -> bytes:
+    """The bytes that little-endian unsigned 32-bit ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def encode(docs: DataFrame, ranks: bytes, round_trip: bool = False) -> DataFrame:
     """Add `encoded`, a struct of ids, starts and split, to documents.
 
     `ranks` is the content of a rank file. ids are little-endian unsigned
     32-bit integers; starts has the character in which each token starts;
-    split counts the tokens that start inside a character. A null text is
-    empty and has no ids. Other columns and all rows stay as they are.
+    split counts the tokens that start inside a character. With `round_trip`
+    the struct also has `decoded`, the bytes that the ids decode to, made in
+    the worker that encodes, where a second Python step would double the
+    workers of an executor. A null text is empty and has no ids. Other columns
+    and all rows stay as they are.
     """
     tokens = _in_order(ranks)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (tokenizer_of(read_ranks(ranks)), np.array([len(t) for t in tokens], "i8")))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer_of(read_ranks(ranks)), tokens))
+    names = ["ids", "starts", "split"] + ["decoded"] * round_trip
 
-    @F.pandas_udf("ids binary, starts array<int>, split long")
+    @F.pandas_udf("ids binary, starts array<int>, split long" + ", decoded binary" * round_trip)
     def encoded(texts: pd.Series) -> pd.DataFrame:
-        tokenizer, lengths = shared.value
+        tokenizer, tokens = shared.value
+        lengths = np.fromiter(map(len, tokens), "i8", len(tokens))
         encoder, rows = _encoder(tokenizer), []
         for text in texts.fillna(""):
             ids = encoder(text)
-            rows.append((ids, *positions(np.frombuffer(ids, "<u4"), lengths, text.encode())))
-        return pd.DataFrame(rows, columns=["ids", "starts", "split"])
+            row = ids, *positions(np.frombuffer(ids, "<u4"), lengths, text.encode())
+            rows.append((*row, text_of(ids, tokens)) if round_trip else row)
+        return pd.DataFrame(rows, columns=names)
 
     return docs.withColumn("encoded", encoded("text"))
 
@@ -99,7 +109,6 @@ def decoded(ids: Column, spark, ranks: bytes) -> Column:
 
     @F.pandas_udf("binary")
     def text(coded: pd.Series) -> pd.Series:
-        tokens = shared.value
-        return coded.map(lambda b: b"".join(map(tokens.__getitem__, np.frombuffer(b, "<u4").tolist())))
+        return coded.map(lambda ids: text_of(ids, shared.value))
 
     return text(ids)

@@ -64,11 +64,11 @@ def encoded_round_trip(spark: SparkSession, root: str, tokenizers: str | None =
     split_tokens counts the tokens that start inside a character.
     """
     ranks = read_file("byte_bpe_50k.tiktoken", tokenizers)
-    docs = byte_bpe.encode(documents(spark, root).select("doc_id", "text"), ranks)
-    docs = docs.select("doc_id", F.col("encoded.ids").alias("ids"), F.col("encoded.split").alias("split_tokens"))
+    docs = byte_bpe.encode(documents(spark, root).select("doc_id", "text"), ranks, round_trip=True)
     return docs.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(F.col("ids"), spark, ranks), 256).alias("decoded_sha256"), "split_tokens")
+        "doc_id", (F.octet_length("encoded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("encoded.ids", 256).alias("ids_sha256"), F.sha2("encoded.decoded", 256).alias("decoded_sha256"),
+        F.col("encoded.split").alias("split_tokens"))
 
 
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
