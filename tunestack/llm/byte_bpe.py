@@ -9,6 +9,7 @@ a character that is split over several tokens comes out whole.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 
 from .vocabulary import PATTERN, byte_characters, byte_level_ids
 
+#: Encoded rows that leave a worker together. The results are larger than the
+#: texts, so they go back in smaller batches than the texts arrive in.
+ROWS_AT_ONCE = 256
+
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
     """The ranks in a file of lines `<base64 of the token> <rank>`."""
@@ -90,15 +95,19 @@ def encode(docs: DataFrame, ranks: bytes, round_trip: bool = False) -> DataFrame
     names = ["ids", "starts", "split"] + ["decoded"] * round_trip
 
     @F.pandas_udf("ids binary, starts array<int>, split long" + ", decoded binary" * round_trip)
-    def encoded(texts: pd.Series) -> pd.DataFrame:
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokenizer, tokens = shared.value
         lengths = np.fromiter(map(len, tokens), "i8", len(tokens))
-        encoder, rows = _encoder(tokenizer), []
-        for text in texts.fillna(""):
+        encoder = _encoder(tokenizer)
+
+        def row(text: str) -> tuple:
             ids = encoder(text)
-            row = ids, *positions(np.frombuffer(ids, "<u4"), lengths, text.encode())
-            rows.append((*row, text_of(ids, tokens)) if round_trip else row)
-        return pd.DataFrame(rows, columns=names)
+            found = ids, *positions(np.frombuffer(ids, "<u4"), lengths, text.encode())
+            return (*found, text_of(ids, tokens)) if round_trip else found
+
+        for texts in batches:
+            for i in range(0, len(texts), ROWS_AT_ONCE):
+                yield pd.DataFrame([row(t) for t in texts[i:i + ROWS_AT_ONCE].fillna("")], columns=names)
 
     return docs.withColumn("encoded", encoded("text"))
 
