@@ -184,3 +184,15 @@ def incremental_index(index: DataFrame, changes: DataFrame, as_of=None) -> DataF
     kept = index.join(last.select("file_path"), "file_path", "left_anti")
     fresh = catalog.library_index(last.filter(F.col("kind") == "upsert").select("file_path", *STATE))
     return kept.unionByName(fresh)
+
+
+def playlist_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Tracks that joined or left each playlist export between two sets of entries."""
+    def first(df, side):
+        return df.select("source_file", *KEY, F.struct(
+            "row_ord", F.col("primary_artist").alias("Artist"), F.col("track_name").alias("Title")).alias("row"),
+            F.lit(side).alias("change"))
+
+    found = first(before, "removed").unionByName(first(after, "added")).groupBy("source_file", *KEY).agg(
+        F.min("change").alias("change"), F.max("change").alias("other"), F.min("row").alias("row"))
+    return found.filter("change = other").select("source_file", *KEY, "change", "row.Artist", "row.Title")

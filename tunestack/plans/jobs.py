@@ -8,8 +8,10 @@ can be written, counted or shown by the caller.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import catalog, changes, clusters, ingest, matching, playlists, reports, similarity
+from ..operators import catalog, changes, clusters, ingest, matching, playlists, reports, similarity, \
+    suggestions
 from ..session import run_dir
 from ..sinks import files as sink
 from ..sources import csv_exports, tables
@@ -358,3 +360,55 @@ def library_index_incremental(spark: SparkSession, root: str, index_path: str |
 def best_match_m3u8_lines(spark: SparkSession, root: str) -> DataFrame:
     """Device playlist lines that use each entry's single best library file."""
     return playlists.best_match_m3u8_lines(entries_of(spark, root), index_of(spark, root))
+
+
+# Playlists exported again, suggestions, device upkeep ------------------------
+
+def playlist_csv_import(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Entries of the playlist exports in export_files, given as raw text.
+
+    The entries are stored as playlist_entries, and exports that cannot be
+    read with the reason as rejected_exports.
+    """
+    out = out_dir or run_dir(spark, "playlist_csv_import")
+    parsed = _stored(csv_exports.parse_exports(tables.export_files(spark, root)), out, "parsed_exports")
+    _stored(parsed.filter("problem is not null").select("source_file", "problem"), out, "rejected_exports")
+    rows = parsed.filter("problem is null").drop("problem")
+    return _stored(catalog.playlist_entries(rows), out, "playlist_entries")
+
+
+def playlist_reexport_refresh(spark: SparkSession, root: str, entries_path: str | None = None,
+                              out_dir: str | None = None) -> DataFrame:
+    """Replace the entries of playlists exported again; return the tracks that joined or left.
+
+    entries_path names stored entries, by default those of playlist_rows are
+    loaded. The refreshed entries are stored as refreshed_entries.
+    """
+    out = out_dir or run_dir(spark, "playlist_reexport_refresh")
+    old = spark.read.parquet(entries_path) if entries_path else entries_of(spark, root)
+    new = playlist_csv_import(spark, root, out)
+    accepted = tables.export_files(spark, root).filter(F.col("file_name").endswith(".csv")).select(
+        F.col("file_name").alias("source_file")).join(spark.read.parquet(f"{out}/rejected_exports"), "source_file", "left_anti")
+    _stored(old.join(accepted, "source_file", "left_anti").unionByName(new), out, "refreshed_entries")
+    return changes.playlist_changes(old.join(accepted, "source_file", "left_semi"), new)
+
+
+def ingest_dry_run_moves(spark: SparkSession, root: str) -> DataFrame:
+    """The moves of the ingest plan in order, with the folders to create; nothing is moved."""
+    return ingest.planned_moves(plan_of(spark, root), tables.library_files(spark, root))
+
+
+def missing_tracks_owned_as_versions(spark: SparkSession, root: str) -> DataFrame:
+    return suggestions.owned_versions(entries_of(spark, root), index_of(spark, root), TOLERANCE_MS)
+
+
+def tag_repair_list(spark: SparkSession, root: str) -> DataFrame:
+    return suggestions.tag_repairs(entries_of(spark, root), index_of(spark, root), tables.library_files(spark, root),
+                                   TOLERANCE_MS)
+
+
+def device_sync_plan(spark: SparkSession, root: str) -> DataFrame:
+    """What to change on a device after the change feed, if it holds the export of the last scan."""
+    after = matching.match_tracks(entries_of(spark, root), upserted_index_of(spark, root), TOLERANCE_MS)
+    return playlists.device_sync(matched_of(spark, root), after, tables.library_files(spark, root),
+                                 merged_files_of(spark, root))

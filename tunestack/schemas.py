@@ -50,7 +50,13 @@ LIBRARY_CHANGES = T.StructType([
     *LIBRARY_FILES.fields[1:],
 ])
 
+EXPORT_FILES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 INPUTS = {
+    "export_files": EXPORT_FILES,
     "playlist_rows": PLAYLIST_ROWS,
     "library_files": LIBRARY_FILES,
     "staged_files": STAGED_FILES,

@@ -37,5 +37,9 @@ def playlist_exports(spark, root):
     return read_table(spark, root, "playlist_exports")
 
 
+def export_files(spark, root):
+    return read_table(spark, root, "export_files")
+
+
 def library_changes(spark, root):
     return read_table(spark, root, "library_changes")
