@@ -89,6 +89,22 @@ def test_hot_track_builds_no_pairs(spark):
     assert reports.shopping_list(lacking).first().Playlists_Count == 25
 
 
+def test_owned_durations_and_rankings(spark):
+    wanted = entries(spark, [("a.csv", n, "Hit", "Ann", None, ms) for n, ms in enumerate(
+        [96_999, 97_000, 103_000, 103_001, None, 200_500])] + [("b.csv", 1, "Gone", "Ann", None, None)])
+    owned = index(spark, [("Ann/One/Hit.mp3", 100.0), ("Ann/Two/Hit.mp3", 203.5)])
+    found = {(r.title_canonical, r.duration_ms): r.has_file for r in matching.owned_durations(wanted, owned).collect()}
+    assert found == {("hit", 96_999): False, ("hit", 97_000): True, ("hit", 103_000): True, ("hit", 103_001): False,
+                     ("hit", None): True, ("hit", 200_500): True, ("gone", None): False}
+    assert [r.asDict() for r in reports.top_artists(wanted, owned).collect()] == [
+        {"rank": 1, "artist_canonical": "ann", "entries": 7, "tracks": 2, "playlists": 2, "matched_entries": 4}]
+    assert [(r.title_canonical, r.entries, r.owned) for r in reports.top_tracks(wanted, owned).collect()] == [
+        ("hit", 6, True), ("gone", 1, False)]
+    sweep = {r.tolerance_ms: (r.rows, r.matched_rows, r.unique_missing, r.entries_matched)
+             for r in reports.tolerance_sweep(wanted, owned).collect()}
+    assert sweep[3000] == (13, 5, 2, 4) and sweep[None] == (13, 12, 1, 6)
+
+
 def test_required_outputs_are_written(spark, scratch_dir):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     built = jobs.library_index_build(spark, folder, scratch_dir)

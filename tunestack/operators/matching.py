@@ -71,6 +71,31 @@ def missing_entries(entries: DataFrame, index: DataFrame, tolerance_ms: int | No
     return entries.join(files, KEY, "left").filter(lacking).select(*entries.columns)
 
 
+def owned_durations(entries: DataFrame, index: DataFrame, tolerance_ms: int = 3000) -> DataFrame:
+    """Per key and duration, the number of `entries` and whether a file matches (`has_file`).
+
+    File durations fall into buckets as wide as the tolerance, each kept as
+    its shortest and longest. A duration meets three buckets of its key, so a
+    key with thousands of entries and files builds no pairs.
+    """
+    def bucket(c):
+        return F.floor(F.col(c) / (tolerance_ms + 1))
+
+    wanted = entries.groupBy(*KEY, "duration_ms").agg(F.count(F.lit(1)).alias("entries")) \
+        .withColumn("_bucket", bucket("duration_ms"))
+    keys = index.groupBy(*KEY).agg(F.bool_or(F.col("duration_ms").isNull()).alias("_unknown"))
+    near = index.filter("duration_ms is not null").groupBy(*KEY, bucket("duration_ms").alias("_own")).agg(
+        F.min("duration_ms").alias("_shortest"), F.max("duration_ms").alias("_longest"))
+    near = near.withColumn("_bucket", F.explode(F.array(*[F.col("_own") + i for i in (-1, 0, 1)])))
+    # Of another bucket, the end towards the duration decides; all of its own bucket is near.
+    d = F.col("duration_ms")
+    close = (F.col("_own") == bucket("duration_ms")) | (F.when(F.col("_own") < bucket("duration_ms"), d - F.col("_longest"))
+                                                       .otherwise(F.col("_shortest") - d) <= tolerance_ms)
+    found = wanted.join(keys, KEY, "left").join(near, [*KEY, "_bucket"], "left")
+    has_file = F.col("_unknown").isNotNull() & (F.col("_unknown") | d.isNull() | F.coalesce(close, F.lit(False)))
+    return found.groupBy(*KEY, "duration_ms", "entries").agg(F.bool_or(has_file).alias("has_file"))
+
+
 def orphaned_files(index: DataFrame, entries: DataFrame) -> DataFrame:
     """Index rows whose key no entry has; durations play no part."""
     return index.join(entries.select(*KEY), KEY, "left_anti")

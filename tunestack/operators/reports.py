@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import text as tx
 from ..schemas import KEY
 from . import catalog
-from .matching import missing, orphaned_files
+from .matching import missing, orphaned_files, owned_durations
 
 def shopping_order():
     """Report order of the shopping list."""
@@ -174,34 +174,35 @@ def missing_albums(matched: DataFrame) -> DataFrame:
     return g.orderBy(F.col("missing_tracks").desc(), "artist_canonical", "album_canonical")
 
 
-def _per_entry(matched: DataFrame) -> DataFrame:
-    """Collapse candidate fan-out: one row per entry with a matched flag."""
-    return matched.groupBy("source_file", "row_ord", *KEY, "playlist_name").agg(
-        F.max(F.col("file_path").isNotNull()).alias("has_file"))
+def _distinct_entries(entries: DataFrame) -> DataFrame:
+    """One row per entry, with the number of its copies."""
+    return entries.groupBy("source_file", "row_ord", "playlist_name", *KEY, "duration_ms").agg(
+        F.count(F.lit(1)).alias("copies"))
 
 
-def top_artists(matched: DataFrame, n: int = 50) -> DataFrame:
+def top_artists(entries: DataFrame, index: DataFrame, tolerance_ms: int = 3000, n: int = 50) -> DataFrame:
     """The n primary artists with most entries, with their library coverage."""
-    e = _per_entry(matched.filter(F.col("artist_canonical") != ""))
+    e = _distinct_entries(entries.filter(F.col("artist_canonical") != ""))
     g = e.groupBy("artist_canonical").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count_distinct("title_canonical").alias("tracks"),
-        F.count_distinct("playlist_name").alias("playlists"),
-        F.count(F.when(F.col("has_file"), 1)).alias("matched_entries"))
+        F.count_distinct("playlist_name").alias("playlists"))
+    matched = owned_durations(e, index, tolerance_ms).filter("has_file").groupBy("artist_canonical").agg(
+        F.sum("entries").alias("matched_entries"))
+    g = g.join(matched, "artist_canonical", "left").withColumn("matched_entries", F.coalesce("matched_entries", F.lit(0)))
     order = [F.col("entries").desc(), F.col("artist_canonical").asc()]
     return preview(g, order, n)
 
 
-def top_tracks(matched: DataFrame, n: int = 100) -> DataFrame:
+def top_tracks(entries: DataFrame, index: DataFrame, tolerance_ms: int = 3000, n: int = 100) -> DataFrame:
     """The n tracks found in most playlists, and whether the library holds them."""
-    e = _per_entry(matched.filter((F.col("artist_canonical") != "") & (F.col("title_canonical") != "")))
-    g = e.groupBy(*KEY).agg(
-        F.count_distinct("playlist_name").alias("playlists"),
-        F.count(F.lit(1)).alias("entries"),
-        F.bool_or("has_file").alias("owned"))
+    named = entries.filter((F.col("artist_canonical") != "") & (F.col("title_canonical") != ""))
+    g = _distinct_entries(named).groupBy(*KEY).agg(
+        F.count_distinct("playlist_name").alias("playlists"), F.count(F.lit(1)).alias("entries"))
+    owned = owned_durations(named, index, tolerance_ms).groupBy(*KEY).agg(F.bool_or("has_file").alias("owned"))
     order = [F.col("playlists").desc(), F.col("entries").desc(),
              F.col("artist_canonical").asc(), F.col("title_canonical").asc()]
-    return preview(g, order, n)
+    return preview(g.join(owned, KEY), order, n)
 
 
 def entry_key_counts(entries: DataFrame) -> DataFrame:
@@ -251,31 +252,30 @@ def tolerance_sweep(entries: DataFrame, index: DataFrame,
                     tolerances=(0, 1000, 2000, 3000, 5000, 10000, None)) -> DataFrame:
     """Matched and missing counts for several duration tolerances at once.
 
-    Each candidate row gets the smallest tolerance at which it counts as
-    matched: its duration gap, -1 when a duration is unknown (always
-    matched) or NO_FILE when there is no candidate. A row is matched at t
-    when that threshold is at most t, so one join and two aggregations
-    serve every setting instead of one matching per setting.
+    Entries and files are counted per key and duration before they meet. Each
+    pair of durations gets the smallest tolerance at which it matches: the
+    gap, -1 when a duration is unknown (always matched) or NO_FILE when no
+    file has the key. It is matched at t when that threshold is at most t, so
+    one join and two aggregations serve every setting.
     """
-    from .matching import candidates
-    c = candidates(entries.select("source_file", "row_ord", *KEY, "duration_ms"), index)
+    wanted = _distinct_entries(entries).groupBy(*KEY, "duration_ms").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("entries"))
+    held = index.groupBy(*KEY, F.col("duration_ms").alias("duration_ms_local")).agg(F.count(F.lit(1)).alias("files"))
     gap = F.abs(F.col("duration_ms") - F.col("duration_ms_local"))
-    thr = (F.when(F.col("file_path").isNull(), F.lit(NO_FILE))
-           .when(gap.isNull(), F.lit(-1)).otherwise(gap))
-    rows = c.select("source_file", "row_ord", *KEY, thr.alias("thr"))
-
-    def matched_at(t):
-        return F.col("thr") < NO_FILE if t is None else F.col("thr") <= t
-
-    per_entry = rows.groupBy("source_file", "row_ord", *KEY).agg(
-        F.count(F.lit(1)).alias("n"), F.min("thr").alias("min_thr"), F.max("thr").alias("max_thr"),
-        *[F.count(F.when(matched_at(t), 1)).alias(f"m{i}") for i, t in enumerate(tolerances)])
-    per_key = per_entry.groupBy(*KEY).agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("entries"),
-        F.max("max_thr").alias("max_thr"),
+    thr = F.when(F.col("files").isNull(), F.lit(NO_FILE)).when(gap.isNull(), F.lit(-1)).otherwise(gap)
+    pairs = wanted.join(held, KEY, "left").select(
+        *KEY, "duration_ms", "entries", thr.alias("thr"), (F.col("rows") * F.coalesce("files", F.lit(1))).alias("n"))
+
+    def within(c, t):
+        return F.col(c) <= (NO_FILE - 1 if t is None else t)
+
+    per_duration = pairs.groupBy(*KEY, "duration_ms", "entries").agg(
+        F.sum("n").alias("n"), F.min("thr").alias("min_thr"), F.max("thr").alias("max_thr"),
+        *[F.sum(F.when(within("thr", t), F.col("n"))).alias(f"m{i}") for i, t in enumerate(tolerances)])
+    per_key = per_duration.groupBy(*KEY).agg(
+        F.sum("n").alias("n"), F.max("max_thr").alias("max_thr"),
         *[F.sum(f"m{i}").alias(f"m{i}") for i in range(len(tolerances))],
-        *[F.count(F.when(F.col("min_thr") <= (NO_FILE - 1 if t is None else t), 1)).alias(f"e{i}")
-          for i, t in enumerate(tolerances)])
+        *[F.sum(F.when(within("min_thr", t), F.col("entries"))).alias(f"e{i}") for i, t in enumerate(tolerances)])
     tot = per_key.agg(
         F.sum("n").alias("rows"),
         *[F.sum(f"m{i}").alias(f"m{i}") for i in range(len(tolerances))],

@@ -136,11 +136,11 @@ def missing_albums(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_artists(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_artists(matched_of(spark, root))
+    return reports.top_artists(entries_of(spark, root), index_of(spark, root), TOLERANCE_MS)
 
 
 def top_tracks(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_tracks(matched_of(spark, root))
+    return reports.top_tracks(entries_of(spark, root), index_of(spark, root), TOLERANCE_MS)
 
 
 def file_references(spark: SparkSession, root: str) -> DataFrame:
