@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunestack.operators import catalog, changes, ingest, matching, playlists, suggestions
+from tunestack.plans import jobs
 from tunestack.sources import csv_exports
 
+from .conftest import data_dir
 from .test_names_and_order import FILE, entries, index
 
 # Export texts made up for the tests, some of them damaged on purpose.
@@ -96,3 +98,12 @@ def test_device_sync(spark):
         ("playlist", "Playlists/b.m3u8", "replace", None), ("track", "fog.mp3", "copy", 4),
         ("track", "rain.mp3", "replace", 9), ("track", "sun.mp3", "delete", None)]
     assert playlists.device_sync(before, before, old, old).count() == 0
+
+
+def test_refreshing_again_changes_nothing(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    assert jobs.playlist_reexport_refresh(spark, folder, out_dir=f"{scratch_dir}/1").count() > 0
+    again = jobs.playlist_reexport_refresh(spark, folder, f"{scratch_dir}/1/refreshed_entries", f"{scratch_dir}/2")
+    assert again.count() == 0
+    first, second = (spark.read.parquet(f"{scratch_dir}/{n}/refreshed_entries") for n in (1, 2))
+    assert first.exceptAll(second).count() == second.exceptAll(first).count() == 0
