@@ -140,6 +140,18 @@ def test_toxic_words_are_learned(spark):
         assert (r.scores.toxic > 0.5) == bool(r.toxic)
 
 
+def test_toxic_stems_are_known_in_new_forms(spark):
+    # Made-up insults: every toxic document has another form of one stem.
+    rng = random.Random(4)
+    plain = [f"{a}{b}en" for a in ("wal", "tor", "mis", "kel") for b in ("bad", "fir", "lom", "nug", "sip")]
+    rows = [(i, " ".join(rng.choices(plain, k=30) + ([f"Grobx{chr(97 + i % 26)}{chr(97 + i // 26)}"] if i % 4 == 0 else [])),
+             int(i % 4 == 0)) for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(df.select("doc_id", "text"), df.select("doc_id", "toxic").filter("doc_id < 120"), ["toxic"])
+    for r in toxicity.score(df.filter("doc_id >= 120"), model).collect():
+        assert (r.scores.toxic > 0.5) == bool(r.toxic)
+
+
 def test_pipeline_stages(spark, docs):
     again = docs.union(docs.filter("doc_id % 2 = 0")).union(docs.limit(2).withColumn("doc_id", F.lit(None).cast("long")))
     for start in (again, docs.limit(0)):

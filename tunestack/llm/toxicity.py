@@ -3,6 +3,9 @@
 Categories are predicted in a fixed order, and the model of a category also
 sees the probabilities of the categories before it. In training these come
 from models that did not see the document (out-of-fold), as they will in use.
+
+A word counts as itself and by its first letters, so an inflected or compound
+insult is known by its stem even where few labelled documents have that form.
 """
 
 from __future__ import annotations
@@ -18,13 +21,20 @@ from pyspark.sql import functions as F
 from .vocabulary import Memo
 
 FOLDS = 3
+#: Lengths of the word starts that are features beside whole words.
+STARTS = (4, 5, 6)
 _word = re.compile(r"[^\W\d_]+")
 
 
+def _features(word: str) -> list[str]:
+    """The word and its starts, which are marked by a hyphen."""
+    return [word, *(word[:k] + "-" for k in STARTS if len(word) > k)]
+
+
 @dataclass(frozen=True)
 class Chain:
     categories: list[str]
-    words: dict[str, int]
+    words: dict[str, int]  #: words and word starts, with their places
     weights: list[np.ndarray]  #: by category: the words, the categories before it, a constant
 
 
@@ -71,18 +81,20 @@ def learn(docs: DataFrame, labels: DataFrame, categories: list[str], most_docs:
     """Learn a chain for 0/1 columns `categories` of `labels`, in that order.
 
     The training set is bounded by `most_docs` labelled documents, chosen by
-    the hash of their id, and `most_words` words: those whose documents
-    differ most from the rest in some category. Rows with a null label or
+    the hash of their id, and `most_words` words or word starts: those whose
+    documents differ most from the rest in some category. Rows with a null label or
     text are left out. Without any rows every probability is one half.
     """
     complete = labels.dropna(subset=["doc_id", *categories]).select("doc_id", *categories).dropDuplicates(["doc_id"])
     chosen = complete.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs)
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
+    found = F.array_distinct(F.flatten(F.transform(found, lambda w: F.array(w, *[
+        F.when(F.char_length(w) > k, F.concat(F.left(w, F.lit(k)), F.lit("-"))).otherwise(w) for k in STARTS]))))
     texts = docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id") \
         .dropDuplicates(["doc_id"]).select("doc_id", *categories, found.alias("words")).checkpoint()
     rates = texts.agg(*[F.avg(c).alias(c) for c in categories]).first()
     per_word = texts.select(*categories, F.explode("words").alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in categories]).filter("n >= 5")
+        F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in categories]).filter("n >= 3")
     spread = [F.abs(F.col(c) - F.col("n") * r) / F.sqrt(F.col("n") * r * (1 - r) + 1e-9)
               for c in categories if (r := rates[c]) is not None]
     telling = per_word.withColumn("z", F.greatest(*spread, F.lit(0.0), F.lit(0.0))).filter("z >= 4") \
@@ -107,7 +119,8 @@ def score(docs: DataFrame, model: Chain) -> DataFrame:
     def scores(texts: pd.Series) -> pd.DataFrame:
         chain = shared.value
         # A piece between spaces may hold several words.
-        places = Memo(lambda piece: [chain.words[w] for w in _word.findall(piece) if w in chain.words], 200_000)
+        places = Memo(lambda piece: [
+            chain.words[f] for w in _word.findall(piece) for f in _features(w) if f in chain.words], 200_000)
         present = [list({i for piece in set(t.lower().split()) for i in places[piece]}) for t in texts.fillna("")]
         rows = np.repeat(np.arange(len(present)), [len(p) for p in present])
         cols = np.array([i for p in present for i in p], "i8")
