@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +68,7 @@ def _train(rows, cols, labels: np.ndarray, n_words: int) -> list[np.ndarray]:
         unseen = np.zeros(n)
         for k in range(FOLDS):
             seen = fold != k
-            place = np.cumsum(seen) - 1
+            place = np.cumsum(seen, dtype="i4") - 1
             inside = seen[rows]
             w = _fit(place[rows[inside]], cols[inside], earlier[seen], y[seen], n_words)
             unseen[~seen] = _sigmoid(_margin(w, rows, cols, earlier, n, n_words))[~seen]
@@ -100,11 +101,16 @@ def learn(docs: DataFrame, labels: DataFrame, categories: list[str], most_docs:
     telling = per_word.withColumn("z", F.greatest(*spread, F.lit(0.0), F.lit(0.0))).filter("z >= 4") \
         .orderBy(F.desc("z"), "word").limit(most_words)
     words = {r.word: i for i, r in enumerate(telling.select("word").collect())}
-    kept = F.array_intersect("words", F.lit(list(words)) if words else F.array().cast("array<string>"))
-    data = texts.orderBy("doc_id").select(*categories, kept.alias("words")).toPandas()
-    rows = np.repeat(np.arange(len(data)), data["words"].map(len).astype("i8"))
-    cols = np.array([words[w] for ws in data["words"] for w in ws], "i8")
-    return Chain(categories, words, _train(rows, cols, data[categories].to_numpy("f8"), len(words)))
+    # The training set travels as the places of its words, not as strings.
+    places = docs.sparkSession.createDataFrame(list(words.items()), "word string, place int")
+    held = texts.select("doc_id", F.explode("words").alias("word")).join(F.broadcast(places), "word") \
+        .groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    data = texts.select("doc_id", *categories).join(held, "doc_id", "left").orderBy("doc_id") \
+        .select(*categories, F.coalesce("places", F.array().cast("array<int>")).alias("places")).toArrow()
+    sizes = pc.list_value_length(data["places"]).to_numpy()
+    rows, cols = np.repeat(np.arange(len(sizes), dtype="i4"), sizes), pc.list_flatten(data["places"]).to_numpy()
+    known = np.column_stack([data[c].to_numpy().astype("f8") for c in categories])
+    return Chain(categories, words, _train(rows, cols, known, len(words)))
 
 
 def score(docs: DataFrame, model: Chain) -> DataFrame:
