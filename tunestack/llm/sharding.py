@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from ..session import shared_dir
 
+#: About so many groups are differenced in one task.
+GROUPS_AT_ONCE = 100_000
+
 
 def difference(sizes: np.ndarray) -> np.ndarray:
     """Assign items to shards by differencing.
@@ -62,8 +65,8 @@ def balanced(groups: DataFrame, shards: int, blocks: int | None = None) -> DataF
     """Assign groups to `shards` shards of nearly equal total size.
 
     `groups` has columns key (unique, not null) and size. Returns key and
-    shard. Each block of groups is held by one task; their number is that of
-    the shuffle partitions, and only `shards` sums of each block meet.
+    shard. Each of the `blocks` blocks of groups (by default one for each shuffle
+    partition) is held by one task, and only `shards` sums of each block meet.
     """
     blocks = blocks or int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared_dir(groups.sparkSession)
@@ -100,7 +103,9 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     rows = docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.unhex(F.sha2(text, 256)).alias("key"), F.spark_partition_id().alias("part")).checkpoint()
-    groups = balanced(rows.groupBy("key").agg(F.sum("size").alias("size")), shards)
+    # More documents make more blocks, not larger ones.
+    blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // GROUPS_AT_ONCE)
+    groups = balanced(rows.groupBy("key").agg(F.sum("size").alias("size")), shards, blocks)
     # A text that many rows share meets its shard once for each partition.
     near = rows.select("part", "key").distinct().join(groups, "key")
     placed = rows.join(near, ["part", "key"]).select("doc_id", "size", "text_crc32", "shard")
