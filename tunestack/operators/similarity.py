@@ -83,12 +83,12 @@ def minhash_signatures(sets: DataFrame, hashes: int) -> DataFrame:
     return h.groupBy("playlist_name", "i").agg(F.min("h").alias("h"))
 
 
-def playlist_similarity_approx(entries: DataFrame, threshold: float = 0.5, bands: int = 40, rows: int = 3,
+def playlist_similarity_approx(entries: DataFrame, threshold: float = 0.5, bands: int = 80, rows: int = 3,
                                lg_nom_entries: int = 12) -> DataFrame:
     """Approximate similar playlist pairs from MinHash bands and theta sketches.
 
-    With 40 bands of 3 hashes a pair of Jaccard 0.6 shares a band with
-    probability above 0.9999. Each candidate's sizes and overlap come from
+    With 80 bands of 3 hashes a pair of Jaccard 0.6 shares no band in about
+    four of a billion cases. Each candidate's sizes and overlap come from
     theta sketches of at most 2^lg_nom_entries hashes per playlist, which
     are exact for smaller playlists and within about 2% otherwise.
     """
