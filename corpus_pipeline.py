@@ -29,10 +29,15 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, null texts and texts in no language of the corpus."""
+    """Drop texts without letters, null texts and texts in no language of the corpus.
+
+    The languages are learned from the documents with a `lang`. What they
+    cannot judge stays: every text with a letter if no document has a `lang`,
+    and texts in a script that no labelled language is written in.
+    """
     model = language_id.learn(docs.filter("doc_id is not null"))
     rows = docs.filter("doc_id is not null").select(F.struct("*").alias("row"), "text")
-    known = (F.col("language.lang") != language_id.UNKNOWN) & (F.col("language.known") >= LEAST_KNOWN)
+    known = F.col("language.known") + F.col("language.unseen") >= LEAST_KNOWN
     return language_id.predict(rows, model).filter(known).select("row.*")
 
 

@@ -128,6 +128,17 @@ def test_languages(spark):
     assert all(0 <= x.score <= 1 for x in found.values())
 
 
+def test_texts_that_no_language_can_judge_stay(spark):
+    rows = [(i, "the thing and the wing", "aa") for i in range(20)]
+    rows += [(50, "жук и лук на лугу", None), (51, "12 !?", None), (52, None, None), (53, "zqxj kvqz jxqk", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, df, "").collect()}
+    assert kept == {*range(20), 50}
+    unlabelled = df.withColumn("lang", F.lit(None).cast("string"))
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()}
+    assert kept == {*range(20), 50, 53}
+
+
 def test_toxic_words_are_learned(spark):
     rng = random.Random(2)
     plain, rude = [f"w{chr(97 + i)}x" for i in range(20)], ["grobx", "pfuix"]

@@ -8,6 +8,7 @@ a text's trigrams with that bit, less what false positives explain, decides.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -22,12 +23,21 @@ SLOTS = 1 << 20
 HASHES = 3
 #: Texts are scanned in slices of about so many characters.
 SLICE = 1 << 20
+#: A language is written in the scripts that make up this share of its text.
+LEAST_SCRIPT = 0.1
 
 
 @cache
-def _letters() -> np.ndarray:
-    """Whether each code point is a letter."""
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+def _scripts() -> np.ndarray:
+    """The script of each letter as a number, by the first word of its Unicode name; 0 for other characters."""
+    numbers: dict[str, int] = {}
+    return np.fromiter((numbers.setdefault(unicodedata.name(c, "").split(" ")[0], len(numbers) + 1) if c.isalpha() else 0
+                        for c in map(chr, range(0x110000))), "i2", 0x110000)
+
+
+def scripts(grams: np.ndarray) -> np.ndarray:
+    """The script of the letter in the middle of each trigram."""
+    return _scripts()[(grams >> np.uint64(21) & np.uint64(0x1FFFFF)).astype("i8")]
 
 
 def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +48,7 @@ def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """
     joined = "\0\0".join(["", *(t.lower() for t in texts), ""])
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4").astype("u8")
-    codes = np.where(_letters()[codes], codes, 0)
+    codes = np.where(_scripts()[codes], codes, 0)
     text = np.repeat(np.arange(len(texts)), [len(t.lower()) + 2 for t in texts])
     middle = np.flatnonzero(codes[1:-1]) + 1
     grams = codes[middle - 1] << np.uint64(42) | codes[middle] << np.uint64(21) | codes[middle + 1]
@@ -59,9 +69,10 @@ class LanguageFilter:
     languages: list[str]
     masks: np.ndarray  #: for each slot, a row of 64-bit words with one bit per language
     false_positives: np.ndarray  #: for each language, how often a trigram of no text is found
+    scripts: np.ndarray  #: the scripts that the languages are written in
 
-    def shares(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, the trigrams and the corrected share that each language knows."""
+    def shares(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text, the trigrams, the corrected share that each language knows and the share in other scripts."""
         grams, text = trigrams(texts)
         found = None
         for s in slots(grams):
@@ -71,7 +82,8 @@ class LanguageFilter:
         for i, wrong in enumerate(self.false_positives):
             hit = found[:, i // 64] >> np.uint64(i % 64) & np.uint64(1)
             out[:, i] = (np.bincount(text, hit, len(texts)) / np.maximum(n, 1) - wrong) / (1 - wrong)
-        return n, out.clip(0, 1)
+        unseen = np.bincount(text, ~np.isin(scripts(grams), self.scripts), len(texts)) / np.maximum(n, 1)
+        return n, out.clip(0, 1), unseen
 
 
 def _sample(docs: DataFrame, size: int) -> DataFrame:
@@ -103,6 +115,8 @@ def learn(docs: DataFrame, per_language: int = 2000, least_share: float = 5e-5)
     totals = grams.groupBy("lang").agg(F.sum("n").alias("total"))
     known = grams.join(F.broadcast(totals), "lang").withColumn("share", F.col("n") / F.col("total")) \
         .filter(F.col("share") >= least_share).toPandas()
+    written = known["share"].groupby([known["lang"], scripts(known["gram"].to_numpy("i8").view("u8"))]).sum()
+    written = written[written >= LEAST_SCRIPT].index.get_level_values(1).unique().to_numpy()
     known = known[known["share"] >= known.groupby("gram")["share"].transform("max") / 5]
     languages = sorted(known["lang"].unique())
     masks = np.zeros((SLOTS, len(languages) // 64 + 1), "u8")
@@ -110,32 +124,35 @@ def learn(docs: DataFrame, per_language: int = 2000, least_share: float = 5e-5)
         for s in slots(known.loc[known["lang"] == lang, "gram"].to_numpy("i8").view("u8")):
             masks[s, i // 64] |= np.uint64(1 << i % 64)
     filled = [np.mean(masks[:, i // 64] >> np.uint64(i % 64) & np.uint64(1)) for i in range(len(languages))]
-    return LanguageFilter(languages, masks, np.array(filled) ** HASHES)
+    return LanguageFilter(languages, masks, np.array(filled) ** HASHES, written)
 
 
 def predict(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """Add `language`, a struct of lang, score and known, from column `text` alone.
+    """Add `language`, a struct of lang, score, known and unseen, from column `text` alone.
 
     known is the share of the text's trigrams that the predicted language
     uses, score the winner's part of the two best shares together (0.5 for a
-    tie). A text without a letter, or null, is `und` with score 0. Ties go to
-    the first language in alphabetical order. Other columns and all rows stay.
+    tie). unseen is the share of its trigrams in scripts that no language of
+    the model is written in, of which the model can say nothing. A text without
+    a letter, or null, is `und` with score 0. Ties go to the first language in
+    alphabetical order. Other columns and all rows stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def decide(texts: list[str]) -> pd.DataFrame:
         model = shared.value
-        n, shares = model.shares(texts)
+        n, shares, unseen = model.shares(texts)
         if not model.languages:
-            return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "known": 0.0})
+            return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "known": 0.0, "unseen": unseen})
         best = shares.argmax(1)
         top = shares.max(1)
         second = np.sort(shares, 1)[:, -2] if shares.shape[1] > 1 else np.zeros(len(texts))
         score = np.where(top > 0, top / np.maximum(top + second, 1e-9), 0.0)
         lang = np.where(n > 0, np.array(model.languages, object)[best], UNKNOWN)
-        return pd.DataFrame({"lang": lang, "score": np.where(n > 0, score, 0.0), "known": np.where(n > 0, top, 0.0)})
+        return pd.DataFrame({"lang": lang, "score": np.where(n > 0, score, 0.0), "known": np.where(n > 0, top, 0.0),
+                             "unseen": unseen})
 
-    @F.pandas_udf("lang string, score double, known double")
+    @F.pandas_udf("lang string, score double, known double, unseen double")
     def language(texts: pd.Series) -> pd.DataFrame:
         texts = texts.fillna("")
         part = texts.str.len().cumsum() // SLICE
