@@ -19,7 +19,7 @@ from tunestack.llm import exact_dedup, language_id, packing, simhash, substring_
 from tunestack.llm.vocabulary import read_file
 from tunestack.session import run_dir
 
-#: A text that uses less of any language's trigrams than this is no prose.
+#: A text of which its language knows less than this part of what it knows of its own texts is no prose.
 LEAST_KNOWN = 0.2
 
 
@@ -37,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     model = language_id.learn(docs.filter("doc_id is not null"))
     rows = docs.filter("doc_id is not null").select(F.struct("*").alias("row"), "text")
-    known = F.col("language.known") + F.col("language.unseen") >= LEAST_KNOWN
+    known = F.col("language.known") + F.col("language.unseen") >= LEAST_KNOWN * F.col("language.usual")
     return language_id.predict(rows, model).filter(known).select("row.*")
 
 

@@ -139,6 +139,19 @@ def test_texts_that_no_language_can_judge_stay(spark):
     assert kept == {*range(20), 50, 53}
 
 
+def test_language_with_thousands_of_letters(spark):
+    # A made-up language: random letters out of 4000.
+    rng = random.Random(5)
+    letters = [chr(0x4E00 + i) for i in range(4000)]
+    rows = [(i, "".join(rng.choices(letters, k=1000)), "zz") for i in range(60)]
+    rows += [(i, "the thing and the wing", "aa") for i in range(100, 120)]
+    short = [(i, "".join(rng.choices(letters, k=4)), None) for i in range(200, 220)]
+    df = spark.createDataFrame(rows + short, "doc_id long, text string, lang string")
+    found = language_id.predict(df.filter("doc_id >= 200"), language_id.learn(df)).collect()
+    assert all(r.language.lang == "zz" and r.language.score > 0.5 for r in found)
+    assert corpus_pipeline.keep_known_languages(spark, df, "").count() == len(rows + short)
+
+
 def test_toxic_words_are_learned(spark):
     rng = random.Random(2)
     plain, rude = [f"w{chr(97 + i)}x" for i in range(20)], ["grobx", "pfuix"]

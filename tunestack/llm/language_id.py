@@ -25,6 +25,8 @@ HASHES = 3
 SLICE = 1 << 20
 #: A language is written in the scripts that make up this share of its text.
 LEAST_SCRIPT = 0.1
+#: Scripts with a thousand letters or more, by the start of their letters' Unicode names.
+LARGE = ("CJK ", "HANGUL ", "YI ", "TANGUT ", "CUNEIFORM ", "EGYPTIAN ")
 
 
 @cache
@@ -35,6 +37,13 @@ def _scripts() -> np.ndarray:
                         for c in map(chr, range(0x110000))), "i2", 0x110000)
 
 
+@cache
+def _large() -> np.ndarray:
+    """Whether each code point is a letter of a script in LARGE."""
+    return np.fromiter((c.isalpha() and unicodedata.name(c, "").startswith(LARGE) for c in map(chr, range(0x110000))),
+                       bool, 0x110000)
+
+
 def scripts(grams: np.ndarray) -> np.ndarray:
     """The script of the letter in the middle of each trigram."""
     return _scripts()[(grams >> np.uint64(21) & np.uint64(0x1FFFFF)).astype("i8")]
@@ -44,14 +53,20 @@ def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The trigrams of lower-cased texts as numbers, and the text of each.
 
     A trigram has a letter in its middle; other characters than letters are
-    alike, so the ends of words count.
+    alike, so the ends of words count. In a script of thousands of letters most
+    trigrams are too rare to be learned, but one letter tells as much as a
+    trigram elsewhere: such a letter counts without its neighbours, and as the
+    end of a word next to it.
     """
     joined = "\0\0".join(["", *(t.lower() for t in texts), ""])
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4").astype("u8")
     codes = np.where(_scripts()[codes], codes, 0)
     text = np.repeat(np.arange(len(texts)), [len(t.lower()) + 2 for t in texts])
     middle = np.flatnonzero(codes[1:-1]) + 1
-    grams = codes[middle - 1] << np.uint64(42) | codes[middle] << np.uint64(21) | codes[middle + 1]
+    large = _large()[codes]
+    ends = np.where(large, 0, codes)
+    around = np.where(large[middle], 0, ends[middle - 1] << np.uint64(42) | ends[middle + 1])
+    grams = around | codes[middle] << np.uint64(21)
     return grams, text[middle - 2]
 
 
@@ -70,6 +85,7 @@ class LanguageFilter:
     masks: np.ndarray  #: for each slot, a row of 64-bit words with one bit per language
     false_positives: np.ndarray  #: for each language, how often a trigram of no text is found
     scripts: np.ndarray  #: the scripts that the languages are written in
+    usual: np.ndarray  #: for each language, the share that it knows of new text like its own
 
     def shares(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text, the trigrams, the corrected share that each language knows and the share in other scripts."""
@@ -124,14 +140,17 @@ def learn(docs: DataFrame, per_language: int = 2000, least_share: float = 5e-5)
         for s in slots(known.loc[known["lang"] == lang, "gram"].to_numpy("i8").view("u8")):
             masks[s, i // 64] |= np.uint64(1 << i % 64)
     filled = [np.mean(masks[:, i // 64] >> np.uint64(i % 64) & np.uint64(1)) for i in range(len(languages))]
-    return LanguageFilter(languages, masks, np.array(filled) ** HASHES, written)
+    # What occurs once in the sample would not have been known before it was read.
+    usual = known[known["n"] > 1].groupby("lang")["share"].sum().reindex(languages, fill_value=0.0).to_numpy()
+    return LanguageFilter(languages, masks, np.array(filled) ** HASHES, written, usual)
 
 
 def predict(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """Add `language`, a struct of lang, score, known and unseen, from column `text` alone.
+    """Add `language`, a struct of lang, score, known, usual and unseen, from column `text` alone.
 
     known is the share of the text's trigrams that the predicted language
-    uses, score the winner's part of the two best shares together (0.5 for a
+    uses, usual what that share is in the language's own texts (1 if no
+    language is predicted), score the winner's part of the two best shares together (0.5 for a
     tie). unseen is the share of its trigrams in scripts that no language of
     the model is written in, of which the model can say nothing. A text without
     a letter, or null, is `und` with score 0. Ties go to the first language in
@@ -143,16 +162,17 @@ def predict(docs: DataFrame, model: LanguageFilter) -> DataFrame:
         model = shared.value
         n, shares, unseen = model.shares(texts)
         if not model.languages:
-            return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "known": 0.0, "unseen": unseen})
+            return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "known": 0.0, "usual": 1.0,
+                                 "unseen": unseen})
         best = shares.argmax(1)
         top = shares.max(1)
         second = np.sort(shares, 1)[:, -2] if shares.shape[1] > 1 else np.zeros(len(texts))
         score = np.where(top > 0, top / np.maximum(top + second, 1e-9), 0.0)
         lang = np.where(n > 0, np.array(model.languages, object)[best], UNKNOWN)
         return pd.DataFrame({"lang": lang, "score": np.where(n > 0, score, 0.0), "known": np.where(n > 0, top, 0.0),
-                             "unseen": unseen})
+                             "usual": np.where(n > 0, model.usual[best], 1.0), "unseen": unseen})
 
-    @F.pandas_udf("lang string, score double, known double, unseen double")
+    @F.pandas_udf("lang string, score double, known double, usual double, unseen double")
     def language(texts: pd.Series) -> pd.DataFrame:
         texts = texts.fillna("")
         part = texts.str.len().cumsum() // SLICE
