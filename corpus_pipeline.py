@@ -5,9 +5,10 @@ returns the documents that stay, with their columns as they were; the last
 returns the pieces of the packed sequences. `run` applies them to the
 `documents` table of a folder and stores what each stage keeps.
 
-Every stage accepts null or empty texts and an empty table. Documents are told
-apart by doc_id: rows without one go in the first stage, and of rows that
-repeat one, the second stage keeps one.
+Every stage accepts null or empty texts and an empty table. Rows without a
+doc_id go in the first stage. Of rows that repeat a doc_id and its text, the
+second stage keeps one; different texts under one doc_id are documents of
+their own.
 """
 
 from __future__ import annotations
@@ -23,9 +24,16 @@ from tunestack.session import run_dir
 LEAST_KNOWN = 0.2
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not in `ids`, with every column."""
-    return docs.join(ids.select(F.col("doc_id").alias("_gone")), docs["doc_id"] == F.col("_gone"), "left_anti")
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Add `_key`, which tells documents apart: the doc_id, with a digest of the text if any doc_id repeats."""
+    if docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return docs.withColumn("_key", F.col("doc_id"))
+    return docs.withColumn("_key", F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha")))
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The texts with their `_key` as doc_id."""
+    return keyed.select(F.col("_key").alias("doc_id"), "text")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,16 +51,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group of equal texts."""
-    found = exact_dedup.exact_duplicates(docs)
-    again = found.groupBy("doc_id").count().filter("count > 1")
-    rest = _without(docs, found.filter("not kept"))
-    repeated = rest.join(again.select(F.col("doc_id").alias("_again")), docs["doc_id"] == F.col("_again"), "left_semi")
-    return _without(rest, again).union(repeated.dropDuplicates(["doc_id"]))
+    found = exact_dedup.exact_duplicates(docs).withColumnRenamed("text_sha256", "_sha")
+    again = found.filter("kept").groupBy("doc_id", "_sha").count().filter("count > 1")
+    row = ["doc_id", "_sha"]
+    rows = docs.withColumn("_sha", F.sha2(exact_dedup.normalised(F.col("text")), 256))
+    rest = rows.join(found.filter("not kept").select(row), row, "left_anti")
+    repeated = rest.join(again.select(row), row, "left_semi").dropDuplicates(row)
+    return rest.join(again.select(row), row, "left_anti").unionByName(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group whose SimHashes are linked."""
-    return _without(docs, simhash.near_duplicates(docs, shingle=3, budget=3).filter("doc_id != component_id"))
+    keyed = _with_key(docs)
+    gone = simhash.near_duplicates(_by_key(keyed), shingle=3, budget=3).filter("doc_id != component_id")
+    return keyed.join(gone.select(F.col("doc_id").alias("_key")), "_key", "left_anti").drop("_key")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +72,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     n_chars follows the text where documents have that column.
     """
-    spans = substring_dedup.repeated_spans(docs, window=50).filter("spans is not null").select(
+    keyed = _with_key(docs)
+    spans = substring_dedup.repeated_spans(_by_key(keyed), window=50).filter("spans is not null").select(
         F.col("doc_id").alias("_id"), F.struct("spans", (F.col("n_removed") == F.col("n_words")).alias("all")).alias("_cut"))
-    joined = docs.join(spans, docs["doc_id"] == F.col("_id"), "left").filter("_cut is null or not _cut.all")
+    joined = keyed.join(spans, F.col("_key") == F.col("_id"), "left").filter("_cut is null or not _cut.all")
     joined = joined.withColumn("text", substring_dedup.kept_text("text", F.col("_cut.spans")))
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)

@@ -176,6 +176,19 @@ def test_toxic_stems_are_known_in_new_forms(spark):
         assert (r.scores.toxic > 0.5) == bool(r.toxic)
 
 
+def test_different_texts_under_one_id_are_told_apart(spark):
+    rng = random.Random(6)
+    a, b, c, shared = (" ".join(str(rng.random()) for _ in range(n)) for n in (90, 90, 90, 60))
+    df = spark.createDataFrame([(1, a), (5, a), (5, b), (9, b), (5, b)], "doc_id long, text string")
+    assert sorted(map(tuple, corpus_pipeline.keep_first_copies(spark, df, "").collect())) == [(1, a), (5, b)]
+    df = spark.createDataFrame([(1, a), (5, a.replace(" ", "\n")), (5, b), (5, c)], df.schema)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, df, "").collect()
+    assert sorted(map(tuple, kept)) == sorted([(1, a), (5, b), (5, c)])
+    df = spark.createDataFrame([(1, f"{a} {shared}"), (5, f"{b} {shared}"), (5, c)], df.schema)
+    kept = corpus_pipeline.cut_repeated_passages(spark, df, "").collect()
+    assert sorted((r.doc_id, r.text.strip()) for r in kept) == sorted([(1, f"{a} {shared}"), (5, b), (5, c)])
+
+
 def test_pipeline_stages(spark, docs):
     again = docs.union(docs.filter("doc_id % 2 = 0")).union(docs.limit(2).withColumn("doc_id", F.lit(None).cast("long")))
     for start in (again, docs.limit(0)):
