@@ -82,6 +82,14 @@ def test_repeated_passages(docs):
     assert len(found) == len(want) and any(x[1] for x in want.values())
 
 
+def test_white_space_around_a_cut_passage_stays(spark):
+    shared = " ".join(f"w{i}" for i in range(55))
+    text = f"\tdéf f():\n\n    x  = 1\n{shared}\r\n    return x\n"
+    df = spark.createDataFrame([(1, shared), (2, text)], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, df, "").collect()}
+    assert kept == {1: shared, 2: text.replace(shared, "")}
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs):
     rows = sharding.shard_documents(docs, shards=3).collect()
     text, shards, homes = held(docs), {}, {}

@@ -144,11 +144,20 @@ def cut(text: Words, spans: np.ndarray) -> bytes:
     return b" ".join(text.joined[text.starts[a]:text.ends[b - 1]] for a, b in edges if a < b)
 
 
+def cut_in_place(text: str, spans: np.ndarray) -> str:
+    """The text without the words in the spans; all white space outside of them stays as it is."""
+    data = text.encode("utf-8", "surrogatepass")
+    white = np.isin(np.frombuffer(b" " + data + b" ", "u1"), np.frombuffer(b" \t\n\v\f\r", "u1"))
+    starts, ends = np.flatnonzero(white[1:] != white[:-1]).reshape(-1, 2).T
+    gone = np.stack([starts[spans[::2]], ends[spans[1::2] - 1]], 1).ravel()
+    edges = np.r_[0, gone, len(data)].reshape(-1, 2)
+    return b"".join(data[a:b] for a, b in edges).decode("utf-8", "surrogatepass")
+
+
 @F.pandas_udf(StringType())
 def kept_text(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """A text without the words in `spans`; texts without spans stay as they are."""
-    return pd.Series([t if s is None or not len(s) else cut(Words(t), s).decode("utf-8", "surrogatepass")
-                      for t, s in zip(texts, spans)], dtype=object)
+    """A text without the words in `spans`, its line breaks and indentation kept; texts without spans stay as they are."""
+    return pd.Series([t if s is None or not len(s) else cut_in_place(t, s) for t, s in zip(texts, spans)], dtype=object)
 
 
 def repeated_spans(docs: DataFrame, window: int = 50, phrase: int = 15) -> DataFrame:
