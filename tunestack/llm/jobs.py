@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, exact_dedup, fingerprints, language_id, packing, sharding, simhash, substring_dedup, \
-    token_counts, toxicity
+from . import byte_bpe, centroids, complement_packing, exact_dedup, language_id, packing, sharding, simhash, \
+    substring_dedup, token_counts, toxicity
 from .vocabulary import read_file
 
 
@@ -23,33 +23,24 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return exact_dedup.exact_duplicates(documents(spark, root))
 
 
-def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of each text and of an edited text, and how alike they are.
-
-    The edited text has its second half replaced by the start of the next
-    document. near_edited and near_next are estimated similarities to the
-    edited text and to the next document.
-    """
-    docs = documents(spark, root).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("n_chars", F.char_length("text").cast("long"))
-    docs = fingerprints.with_next(fingerprints.with_fingerprint(docs, "text", "own"), ["text", "own"])
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = F.concat(F.left("text", F.col("n_chars").cast("int") - half), F.left("next_text", half))
-    docs = docs.select("doc_id", "n_chars", "own", "next_own", edited.alias("edited"))
-    docs = fingerprints.with_fingerprint(docs, "edited", "changed")
-    return docs.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.as_hex("own").alias("fingerprint"), fingerprints.as_hex("changed").alias("edited_fingerprint"),
-        fingerprints.likeness("own", "changed").alias("near_edited"),
-        fingerprints.likeness("own", "next_own").alias("near_next"))
-
-
 def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, one row per piece."""
     pieces = packing.pack(documents(spark, root), read_file("byte_bpe_50k.json", tokenizers))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents packed into few sequences of at most 2048 tokens, cut only where they are longer; one row per piece."""
+    pieces = complement_packing.pack_whole(documents(spark, root), read_file("byte_bpe_50k.json", tokenizers))
+    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The vectors of the embeddings table around 16 centroids, after three rounds."""
+    vectors = spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
+    return centroids.with_inertia(*centroids.cluster_vectors(vectors, k=16, dims=64, rounds=3, scale=64, seed=1))
+
+
 def token_lengths(spark: SparkSession, root: str, tokenizers: str | None = None, limit: int = 512) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of `limit` tokens."""
     docs = token_counts.with_token_count(documents(spark, root).select("doc_id", "text"),

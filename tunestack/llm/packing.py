@@ -9,9 +9,7 @@ gives one piece on either side. Only the last sequence is left short.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,30 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from .vocabulary import byte_level_ids
+from .vocabulary import encoder, id_type
 
 STREAM = "part int, start long, doc_id long, doc_tokens long, ids binary"
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer: bytes, kind: str):
-    """A function from a text to its ids as bytes, kept for the tasks that follow in a worker."""
-    from tokenizers import Tokenizer
-
-    spec = json.loads(tokenizer)
-    tok = Tokenizer.from_str(tokenizer.decode())
-    marks = [t["content"] for t in spec["added_tokens"]]
-
-    def whole(text):
-        return np.array(tok.encode(text, add_special_tokens=False).ids, kind).tobytes()
-
-    pre = spec.get("pre_tokenizer") or {}
-    if spec.get("normalizer") or pre.get("type") != "ByteLevel" or pre["add_prefix_space"] or not pre["use_regex"]:
-        return whole
-    plain = byte_level_ids(tok.model, np.dtype(kind).char)
-    return lambda text: whole(text) if any(m in text for m in marks) else plain(text)
-
-
 def pack(docs: DataFrame, tokenizer: bytes, window: int = 2048, end_id: int = 1) -> DataFrame:
     """Cut the token stream of all documents into sequences of `window` ids.
 
@@ -58,14 +37,12 @@ def pack(docs: DataFrame, tokenizer: bytes, window: int = 2048, end_id: int = 1)
     rows are packed each; an empty table gives an empty result.
     """
     shared_dir(docs.sparkSession)
-    vocabulary = json.loads(tokenizer)
-    largest = max([end_id, *vocabulary["model"]["vocab"].values(), *(t["id"] for t in vocabulary["added_tokens"])])
-    kind = "<u2" if largest < 1 << 16 else "<u4"
+    kind = id_type(tokenizer, end_id)
     width = np.dtype(kind).itemsize
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, end = _encoder(shared.value, kind), np.array([end_id], kind).tobytes()
+        ids, end = encoder(shared.value, kind), np.array([end_id], kind).tobytes()
         part, at = TaskContext.get().partitionId(), 0
         for whole in batches:
             for k in range(0, len(whole), 1000):
