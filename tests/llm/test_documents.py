@@ -73,7 +73,7 @@ def test_repeated_passages(docs):
             if seen.setdefault(tuple(w[k:k + 50]), i) < i:
                 gone.update(range(k, k + 50))
         want[i] = (len(w), len(gone), b" ".join(x for k, x in enumerate(w) if k not in gone).decode())
-    found = docs.select("doc_id", "text").join(substring_dedup.repeated_spans(docs), "doc_id").withColumn(
+    found = docs.select("doc_id", "text").join(substring_dedup.with_kept_digest(substring_dedup.repeated_spans(docs), docs), "doc_id").withColumn(
         "text", F.when(F.col("spans").isNotNull(), substring_dedup.kept_text("text", "spans")).otherwise(F.col("text"))).collect()
     for r in found:
         n, removed, kept = want[r.doc_id]

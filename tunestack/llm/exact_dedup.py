@@ -2,7 +2,7 @@
 
 Every input partition is one run: its distinct digests in order, each with
 the smallest document id and the number of rows. Runs are then merged in
-rounds, `fan_in` neighbouring runs at a time, until one logical run is left;
+binomial rounds, two neighbouring runs at a time, until one logical run is left;
 within a round the runs are spread over the cluster by digest, so no task
 holds a whole run. A text that fills a third of the corpus arrives at each
 merge as one row per run.
@@ -38,7 +38,7 @@ def _merge(runs: DataFrame, fan_in: int) -> DataFrame:
         F.min("first").alias("first"), F.sum("n").alias("n"))
 
 
-def exact_duplicates(docs: DataFrame, fan_in: int = 16) -> DataFrame:
+def exact_duplicates(docs: DataFrame, fan_in: int = 2) -> DataFrame:
     """Group documents whose texts are equal up to runs of white space.
 
     Returns one row per input row: doc_id, keep_id (smallest doc_id of the

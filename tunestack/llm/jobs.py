@@ -100,4 +100,6 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages of 50 words that an earlier one has."""
-    return substring_dedup.repeated_spans(documents(spark, root)).select("doc_id", "n_words", "n_removed", "kept_sha256")
+    docs = documents(spark, root)
+    return substring_dedup.with_kept_digest(substring_dedup.repeated_spans(docs), docs).select(
+        "doc_id", "n_words", "n_removed", "kept_sha256")

@@ -13,7 +13,8 @@ steps, so that only text that recurs is compared word by word:
    those that an earlier document has are cut out.
 
 Documents that repeat another one word for word are set aside before, because
-all their windows have an earlier owner.
+all their windows have an earlier owner. Of the others, only texts with recurring
+phrases move, once; what follows works on positions and hashes.
 """
 
 from __future__ import annotations
@@ -25,14 +26,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
+from ..operators.prefilter import split_by_keys
 from ..session import shared_dir
 
 #: A passage in many documents is spread over so many keys.
 SALTS = 16
-#: So many document ids (16 MB) are sent to every executor at most.
-MOST_IDS = 1_000_000
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -160,6 +160,20 @@ def kept_text(texts: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([t if s is None or not len(s) else cut_in_place(t, s) for t, s in zip(texts, spans)], dtype=object)
 
 
+@F.pandas_udf(BinaryType())
+def kept_digest(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    """SHA-256 of the words outside of `spans`, joined by single spaces."""
+    return pd.Series([sha256(cut(Words(t), s)).digest() for t, s in zip(texts, spans)], dtype=object)
+
+
+def _one_text_each(docs: DataFrame) -> DataFrame:
+    """Documents with a doc_id, null texts as empty; of rows that repeat a doc_id, the smallest text."""
+    docs = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    if docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return docs
+    return docs.groupBy("doc_id").agg(F.min("text").alias("text"))
+
+
 def repeated_spans(docs: DataFrame, window: int = 50, phrase: int = 15) -> DataFrame:
     """Find the words that lie in a window which an earlier document has, too.
 
@@ -168,13 +182,13 @@ def repeated_spans(docs: DataFrame, window: int = 50, phrase: int = 15) -> DataF
 
     Returns one row per doc_id: n_words, n_removed, spans (first word and word
     after the last of each repeated stretch, in one array; null if there is
-    none) and kept_sha256 of the other words joined by single spaces.
-    `kept_text` cuts the spans out of a text. A null text has no words. Rows
-    that repeat a doc_id are taken for one document, and one of their texts
-    decides; rows without a doc_id are left out. Other columns are ignored.
+    none) and words_sha256 of all words joined by single spaces. `kept_text`
+    cuts the spans out of a text. A null text has no words. Of rows that repeat a
+    doc_id the smallest text counts; rows without a doc_id are left out. Other
+    columns are ignored.
     """
     shared_dir(docs.sparkSession)
-    docs = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = _one_text_each(docs)
 
     @F.pandas_udf("n_words long, sha binary, hash array<bigint>, at array<int>")
     def represented(texts: pd.Series) -> pd.DataFrame:
@@ -203,30 +217,33 @@ def repeated_spans(docs: DataFrame, window: int = 50, phrase: int = 15) -> DataF
                              (text.hashes(window, BASES[1])[at] >> np.uint64(49)).astype("i2"), at.astype("i4")))
         return pd.DataFrame(rows, columns=["key", "check", "at"])
 
-    # Most documents share nothing. While the ids of the others are few, texts are picked before they are moved.
-    if known.count() <= MOST_IDS:
-        docs = docs.join(F.broadcast(known.select("doc_id")), "doc_id", "left_semi")
-    recurring = docs.join(known, "doc_id").select("doc_id", "text", located("text", "known").alias("w")).checkpoint()
-    windows = recurring.select(F.col("doc_id").alias("order"), F.inline(F.arrays_zip("w.key", "w.check", "w.at")))
-    repeated = _shared(windows, ["key", "check"]).filter("order > owner") \
-        .groupBy(F.col("order").alias("doc_id")).agg(F.collect_set("at").alias("flagged"))
+    recurring, _ = split_by_keys(docs, known, ["doc_id"])
+    found = recurring.join(known.hint("merge"), "doc_id").select(
+        F.col("doc_id").alias("order"), located("text", "known").alias("w")).checkpoint()
+    windows = found.select("order", F.inline(F.arrays_zip("w.key", "w.check", "w.at")))
 
-    @F.pandas_udf("spans array<int>, n_removed long, sha binary")
-    def removed(texts: pd.Series, flagged: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, at in zip(texts, flagged):
-            gone = spans(at, window)
-            rows.append((gone.astype("i4"), int((gone[1::2] - gone[::2]).sum()), sha256(cut(Words(text), gone)).digest()))
-        return pd.DataFrame(rows, columns=["spans", "n_removed", "sha"])
+    @F.pandas_udf("array<int>")
+    def joined(flagged: pd.Series) -> pd.Series:
+        return flagged.map(lambda at: spans(at, window).astype("i4"))
 
-    partly = recurring.select("doc_id", "text").join(repeated, "doc_id") \
-        .select("doc_id", removed("text", "flagged").alias("part")).dropDuplicates(["doc_id"])
+    repeated = _shared(windows, ["key", "check"]).filter("order > owner") \
+        .groupBy(F.col("order").alias("doc_id")).agg(joined(F.collect_set("at")).alias("part"))
     firsts = firsts.select("doc_id", F.lit(True).alias("is_first"))
     copy = (F.col("n_words") >= window) & F.col("is_first").isNull()
     every = F.array(F.lit(0), F.col("n_words").cast("int"))
-    return read.join(firsts, "doc_id", "left").join(partly, "doc_id", "left").select(
-        "doc_id", "n_words",
-        F.when(copy, F.col("n_words")).otherwise(F.coalesce("part.n_removed", F.lit(0))).alias("n_removed"),
-        F.when(copy, every).otherwise(F.col("part.spans")).alias("spans"),
-        F.when(copy, F.sha2(F.lit(""), 256)).otherwise(F.lower(F.hex(F.coalesce("part.sha", "sha")))).alias("kept_sha256")) \
-        .dropDuplicates(["doc_id"])
+    cut_out = read.select("doc_id", "n_words", "sha").join(firsts, "doc_id", "left").join(repeated, "doc_id", "left").select(
+        "doc_id", "n_words", F.when(copy, every).otherwise(F.col("part")).alias("spans"), "sha")
+    ends = F.aggregate("spans", F.lit(0), lambda total, edge: edge - total)  # to - from + to - from ...
+    return cut_out.select("doc_id", "n_words", F.coalesce(ends, F.lit(0)).cast("long").alias("n_removed"), "spans",
+                          F.lower(F.hex("sha")).alias("words_sha256"))
+
+
+def with_kept_digest(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add kept_sha256 to the result of `repeated_spans` for `docs`: that of the words left, joined by single spaces."""
+    found = found.checkpoint()
+    partly = found.filter("n_removed > 0 and n_removed < n_words").select("doc_id", "spans")
+    texts, _ = split_by_keys(_one_text_each(docs), partly, ["doc_id"])
+    digests = texts.join(partly.hint("merge"), "doc_id").select("doc_id", kept_digest("text", "spans").alias("sha"))
+    nothing = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words"))
+    return found.join(digests, "doc_id", "left").withColumn("kept_sha256", F.when(nothing, F.sha2(F.lit(""), 256)).otherwise(
+        F.coalesce(F.lower(F.hex("sha")), "words_sha256"))).drop("sha")
