@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tunestack.llm import exact_dedup, language_id, packing, simhash, substring_dedup
 from tunestack.llm.vocabulary import read_file
+from tunestack.operators.prefilter import split_by_keys
 from tunestack.session import run_dir
 
 #: A text of which its language knows less than this part of what it knows of its own texts is no prose.
@@ -49,22 +50,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return language_id.predict(rows, model).filter(known).select("row.*")
 
 
+def _columns(docs: DataFrame) -> list:
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group of equal texts."""
     found = exact_dedup.exact_duplicates(docs).withColumnRenamed("text_sha256", "_sha")
-    again = found.filter("kept").groupBy("doc_id", "_sha").count().filter("count > 1")
     row = ["doc_id", "_sha"]
+    touched = found.groupBy(*row).agg(F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("n")).filter("not kept or n > 1").checkpoint()
     rows = docs.withColumn("_sha", F.sha2(exact_dedup.normalised(F.col("text")), 256))
-    rest = rows.join(found.filter("not kept").select(row), row, "left_anti")
-    repeated = rest.join(again.select(row), row, "left_semi").dropDuplicates(row)
-    return rest.join(again.select(row), row, "left_anti").unionByName(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])
+    near, rest = split_by_keys(rows, touched, row)
+    # Rows that still share doc_id and text are copies of one row.
+    near = near.join(touched.filter("not kept").select(row), row, "left_anti").dropDuplicates(row)
+    return rest.unionByName(near).select(*_columns(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group whose SimHashes are linked."""
     keyed = _with_key(docs)
-    gone = simhash.near_duplicates(_by_key(keyed), shingle=3, budget=3).filter("doc_id != component_id")
-    return keyed.join(gone.select(F.col("doc_id").alias("_key")), "_key", "left_anti").drop("_key")
+    gone = simhash.near_duplicates(_by_key(keyed), shingle=3, budget=3).filter("doc_id != component_id") \
+        .select(F.col("doc_id").alias("_key")).checkpoint()
+    near, rest = split_by_keys(keyed, gone, ["_key"])
+    return rest.unionByName(near.join(gone, "_key", "left_anti").select(*_columns(keyed))).drop("_key")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,13 +82,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     keyed = _with_key(docs)
     spans = substring_dedup.repeated_spans(_by_key(keyed), window=50).filter("spans is not null").select(
-        F.col("doc_id").alias("_id"), F.struct("spans", (F.col("n_removed") == F.col("n_words")).alias("all")).alias("_cut"))
-    joined = keyed.join(spans, F.col("_key") == F.col("_id"), "left").filter("_cut is null or not _cut.all")
+        F.col("doc_id").alias("_key"), F.struct("spans", (F.col("n_removed") == F.col("n_words")).alias("all")).alias("_cut")).checkpoint()
+    near, rest = split_by_keys(keyed, spans, ["_key"])
+    joined = near.join(spans, "_key", "left").filter("_cut is null or not _cut.all")
     joined = joined.withColumn("text", substring_dedup.kept_text("text", F.col("_cut.spans")))
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
         joined = joined.withColumn("n_chars", F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(length))
-    return joined.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return rest.select(*_columns(docs)).unionByName(joined.select(*_columns(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
