@@ -39,7 +39,7 @@ def sequential_plan(folder):
         segs = source.split("/")
         target = catalog.get(segs[1]) if segs[0] == "To Playlist" and len(segs) >= 3 else None
         if err == "FILE_NOT_FOUND":
-            plan[source] = ("skipped_missing_source", target, "File disappeared before processing.")
+            plan[source] = ("skipped_missing_source", None, "File disappeared before processing.")
             continue
         if err is not None:
             plan[source] = ("error_read", target, err)

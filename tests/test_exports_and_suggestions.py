@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunestack.operators import catalog, changes, ingest, matching, playlists, suggestions
 from tunestack.plans import jobs
+from tunestack.sinks import versions
 from tunestack.sources import csv_exports
 
 from .conftest import data_dir
@@ -105,5 +106,5 @@ def test_refreshing_again_changes_nothing(spark, scratch_dir):
     assert jobs.playlist_reexport_refresh(spark, folder, out_dir=f"{scratch_dir}/1").count() > 0
     again = jobs.playlist_reexport_refresh(spark, folder, f"{scratch_dir}/1/refreshed_entries", f"{scratch_dir}/2")
     assert again.count() == 0
-    first, second = (spark.read.parquet(f"{scratch_dir}/{n}/refreshed_entries") for n in (1, 2))
+    first, second = (versions.read(spark, f"{scratch_dir}/{n}/refreshed_entries") for n in (1, 2))
     assert first.exceptAll(second).count() == second.exceptAll(first).count() == 0

@@ -9,6 +9,7 @@ from tunestack.functions import text as tx
 from tunestack.operators import catalog, matching, reports
 from tunestack.plans import jobs
 from tunestack.sinks import files as sink
+from tunestack.sinks import index_store
 from tunestack.sources import csv_exports
 
 
@@ -108,8 +109,8 @@ def test_owned_durations_and_rankings(spark):
 def test_required_outputs_are_written(spark, scratch_dir):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     built = jobs.library_index_build(spark, folder, scratch_dir)
-    assert spark.read.parquet(f"{scratch_dir}/library_index").count() == built.count() > 0
-    assert os.path.isdir(f"{scratch_dir}/library_index.csv")
+    assert index_store.read(spark, f"{scratch_dir}/library_index").count() == built.count() > 0
+    assert os.path.isfile(f"{scratch_dir}/library_index.csv")
     listed = jobs.shopping_list(spark, folder, scratch_dir)
     report = [n for n in os.listdir(scratch_dir) if n.startswith("shopping_list_")]
     assert len(report) == 1

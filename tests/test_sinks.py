@@ -5,14 +5,13 @@ import datetime as dt
 import os
 
 import duckdb
-import pytest
-from pyspark.errors import AnalysisException
 
 from tests.conftest import data_dir
 from tunestack.operators import playlists
 from tunestack.plans import jobs, refresh
 from tunestack.sinks import files as sink
-from tunestack.sources import csv_exports, tables
+from tunestack.sinks import versions
+from tunestack.sources import csv_exports
 
 
 def test_report_is_one_ordered_csv_with_header(spark, scratch_dir):
@@ -81,15 +80,6 @@ def test_csv_exports_load_by_header_name(spark, scratch_dir):
                 assert getattr(g, c) == row[c], (name, i, c)
 
 
-def test_store_table_never_replaces_a_table(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "index")
-    stored = sink.store_table(tables.library_files(spark, data_dir("sf0.001")).select("file_path", "size_bytes"), path)
-    n = stored.count()
-    with pytest.raises(AnalysisException):
-        sink.store_table(stored.limit(3), path)
-    assert spark.read.parquet(path).count() == n > 3
-
-
 def test_jobs_store_their_outputs_when_asked(spark, scratch_dir):
     folder = data_dir("sf0.001")
     jobs.library_index_build(spark, folder, scratch_dir)
@@ -98,5 +88,5 @@ def test_jobs_store_their_outputs_when_asked(spark, scratch_dir):
     names = os.listdir(scratch_dir)
     assert "library_index.csv" in names and "library_index" in names and "ingest_plan" in names
     assert any(n.startswith("shopping_list_") and n.endswith(".csv") for n in names)
-    assert spark.read.parquet(os.path.join(scratch_dir, "ingest_plan")).count() == \
+    assert versions.read(spark, os.path.join(scratch_dir, "ingest_plan")).count() == \
         jobs.ingest_plan(spark, folder).count()

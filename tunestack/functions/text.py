@@ -208,7 +208,7 @@ def is_liked(file_col) -> Column:
 
 
 def is_top_songs(file_col) -> Column:
-    return F.coalesce(_col(file_col).rlike(r"^Your_Top_Songs_[0-9]{4}\.csv$"), F.lit(False))
+    return F.coalesce(_col(file_col).rlike(r"\AYour_Top_Songs_[0-9]{4}\.csv\z"), F.lit(False))
 
 
 def duration_ms(seconds) -> Column:

@@ -115,15 +115,15 @@ def unique_missing(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count_distinct(*KEY).alias("Unique_Missing"))
 
 
-def unique_missing_approx(matched: DataFrame, lg_k: int = 16) -> DataFrame:
-    """HyperLogLog estimate of the distinct missing keys.
+def unique_missing_approx(rows: DataFrame, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of the distinct keys among missing entries.
 
     Sketches are merged per task and then globally, so the shuffle carries
     one 2^lg_k-register sketch per task whatever the data size; lg_k = 16
     gives about 0.4% standard error.
     """
     key = F.concat_ws("\u0000", *KEY)
-    est = missing(matched).agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).alias("n"))
+    est = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).alias("n"))
     return est.select(F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("Unique_Missing_Estimate"))
 
 

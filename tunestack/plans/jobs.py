@@ -14,6 +14,7 @@ from ..operators import catalog, changes, clusters, ingest, matching, playlists,
     suggestions
 from ..session import run_dir
 from ..sinks import files as sink
+from ..sinks import index_store, versions
 from ..sources import csv_exports, tables
 from . import refresh
 
@@ -37,8 +38,8 @@ def missing_of(spark: SparkSession, root: str, tolerance_ms: int | None = TOLERA
 
 
 def _stored(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    """Store df as the table <out_dir>/<name>; without out_dir in a new run folder."""
-    return sink.store_table(df, f"{(out_dir or run_dir(df.sparkSession, name)).rstrip('/')}/{name}")
+    """Store df as the table <out_dir>/<name>, in place of an earlier version; without out_dir in a new run folder."""
+    return versions.replace(df, f"{(out_dir or run_dir(df.sparkSession, name)).rstrip('/')}/{name}")
 
 
 def _report(df: DataFrame, out_dir: str | None, name: str, dated: bool = True) -> DataFrame:
@@ -53,11 +54,11 @@ def library_index_build(spark: SparkSession, root: str, out_dir: str | None = No
     """Library index: one row per audio file with raw tags and matching keys.
 
     It is stored as the table library_index and written as library_index.csv,
-    in out_dir or in a new run folder.
+    in out_dir or in a new run folder. Both replace what an earlier run left there.
     """
-    out = out_dir or run_dir(spark, "library_index_build")
-    index = _stored(index_of(spark, root), out, "library_index")
-    sink.write_report(index.orderBy("artist_canonical", "title_canonical", "file_path"), out, "library_index")
+    out = (out_dir or run_dir(spark, "library_index_build")).rstrip("/")
+    index = index_store.replace(index_of(spark, root), f"{out}/library_index")
+    sink.write_report(index.orderBy("artist_canonical", "title_canonical", "file_path"), out, "library_index", replace=True)
     return index
 
 
@@ -108,7 +109,7 @@ def unique_missing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unique_missing_approx(spark: SparkSession, root: str) -> DataFrame:
-    return reports.unique_missing_approx(matched_of(spark, root))
+    return reports.unique_missing_approx(missing_of(spark, root))
 
 
 def m3u8_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -218,8 +219,15 @@ def library_changes_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def library_index_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The index after the change feed; it is stored as a new table."""
-    return _stored(upserted_index_of(spark, root), out_dir, "library_index")
+    """Merge the change feed into the stored index in out_dir and return the index.
+
+    Without a stored index, that of the last full scan is stored first.
+    """
+    path = f"{(out_dir or run_dir(spark, 'library_index_upsert')).rstrip('/')}/library_index"
+    if not versions.versions(spark, path):
+        index_store.replace(index_of(spark, root), path)
+    index_store.merge(changes_of(spark, root), path)
+    return index_store.read(spark, path)
 
 
 def library_index_asof(spark: SparkSession, root: str) -> DataFrame:
@@ -310,7 +318,7 @@ def near_duplicate_file_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fuzzy_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return clusters.fuzzy_candidates(matching.missing(matched_of(spark, root)), index_of(spark, root))
+    return clusters.fuzzy_candidates(missing_of(spark, root), index_of(spark, root))
 
 
 def playlist_similarity(spark: SparkSession, root: str) -> DataFrame:
@@ -353,7 +361,7 @@ def library_index_incremental(spark: SparkSession, root: str, index_path: str |
     index_path names a stored index (as written by library_index_build);
     without it the index of the last scan is built first.
     """
-    index = spark.read.parquet(index_path) if index_path else index_of(spark, root)
+    index = index_store.read(spark, index_path) if index_path else index_of(spark, root)
     return changes.incremental_index(index, changes_of(spark, root))
 
 
@@ -385,10 +393,10 @@ def playlist_reexport_refresh(spark: SparkSession, root: str, entries_path: str
     loaded. The refreshed entries are stored as refreshed_entries.
     """
     out = out_dir or run_dir(spark, "playlist_reexport_refresh")
-    old = spark.read.parquet(entries_path) if entries_path else entries_of(spark, root)
+    old = versions.read(spark, entries_path) if entries_path else entries_of(spark, root)
     new = playlist_csv_import(spark, root, out)
     accepted = tables.export_files(spark, root).filter(F.col("file_name").endswith(".csv")).select(
-        F.col("file_name").alias("source_file")).join(spark.read.parquet(f"{out}/rejected_exports"), "source_file", "left_anti")
+        F.col("file_name").alias("source_file")).join(versions.read(spark, f"{out}/rejected_exports"), "source_file", "left_anti")
     _stored(old.join(accepted, "source_file", "left_anti").unionByName(new), out, "refreshed_entries")
     return changes.playlist_changes(old.join(accepted, "source_file", "left_semi"), new)
 

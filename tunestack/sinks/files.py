@@ -14,36 +14,37 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 
-def store_table(df: DataFrame, path: str) -> DataFrame:
-    """Write df as a new Parquet table at path and read it back.
-
-    Reading back cuts the lineage: later steps start from the stored rows. A
-    table that is already there is never replaced; each run has a folder of
-    its own.
-    """
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _hadoop_fs(spark, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def _rename_over(spark, source, target) -> None:
+    """Rename a file; one that is already at the target is replaced in the same step."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(source, target, options)
+
+
 def stamp(now: dt.datetime | None = None) -> str:
     """Report time stamp, YYYY-MM-DD-HH-MM-SS."""
     return (now or dt.datetime.now()).strftime("%Y-%m-%d-%H-%M-%S")
 
 
 def write_report(df: DataFrame, folder: str, name: str, when: str | None = None,
-                 single_file: bool = False) -> str | None:
+                 single_file: bool = False, replace: bool = False) -> str | None:
     """Write df as `<folder>/<name>[_<stamp>].csv` with a header; return the path.
 
     Nothing is written for an empty report. The report is a folder of ordered
     part files, each written by its own task. With single_file, for small
-    reports, one task writes one file. A report of the same name stays: the
-    new one gets a number after its name. Quotes are escaped by doubling and
+    reports, one task writes one file. A report of the same name stays and the
+    new one gets a number after its name; with replace, a single file takes its
+    place in one step. Quotes are escaped by doubling and
     nothing is trimmed; nulls and empty strings are both written as nothing.
     """
     spark = df.sparkSession
@@ -51,9 +52,10 @@ def write_report(df: DataFrame, folder: str, name: str, when: str | None = None,
         return None
     base = f"{folder.rstrip('/')}/{name}_{when}" if when else f"{folder.rstrip('/')}/{name}"
     target, number = f"{base}.csv", 1
-    while file_exists(spark, target):
+    while not replace and file_exists(spark, target):
         number += 1
         target = f"{base}_{number}.csv"
+    single_file = single_file or replace
     out = df.coalesce(1) if single_file else df
     tmp = f"{folder.rstrip('/')}/_tmp_{uuid.uuid4().hex}" if single_file else target
     (out.write.option("header", True).option("escape", '"').option("emptyValue", "")
@@ -61,7 +63,7 @@ def write_report(df: DataFrame, folder: str, name: str, when: str | None = None,
     if single_file:
         fs, tmp_path, jvm = _hadoop_fs(spark, tmp)
         part = [s.getPath() for s in fs.listStatus(tmp_path) if s.getPath().getName().startswith("part-")][0]
-        fs.rename(part, jvm.org.apache.hadoop.fs.Path(target))
+        _rename_over(spark, part, jvm.org.apache.hadoop.fs.Path(target))
         fs.delete(tmp_path, True)
     return target
 

@@ -1,89 +1,47 @@
-"""Keep the library's file state, and so its index, current from the change feed.
+"""Keep the stored library index current from the change feed, read as a stream.
 
-The stored state holds one row per path with the deciding event's
-(observed_at, change_id) and kind, deletes kept as tombstones, so that a
-late event never overrides a newer one applied in an earlier batch. It is
-a Parquet table partitioned by a hash bucket of the path; each micro-batch
-reads only the buckets its events touch, merges them with a max over
-(observed_at, change_id) and replaces exactly those buckets (dynamic
-partition overwrite). The merge is idempotent, so a batch replayed after a
-restart, or a redelivered event in a later batch, leaves the state as it
-was; Spark's checkpoint makes sure no batch is skipped.
+Each micro-batch is merged into the stored index, which keeps for every path
+the event that decided it. So a late event never overrides a newer one applied in
+an earlier batch, and a batch that is replayed after a restart, or an event
+delivered again, changes nothing; Spark's checkpoint makes sure no batch is
+skipped. The index can be read at any time, also while a batch is merged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators import catalog
-from ..operators.changes import KINDS, STATE
-from ..sinks.files import file_exists
+from ..sinks import index_store, versions
 
-BUCKETS = 32
+#: So many batches are applied before base and changes are written as one.
+BATCHES_TO_COMPACT = 50
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("file_path"), F.lit(buckets)).cast("int")
+def merge_batch(batch: DataFrame, path: str) -> None:
+    """Apply one batch of change events to the stored index."""
+    spark = batch.sparkSession
+    index_store.merge(batch, path)
+    if len(versions.contents(spark, path)["changes"]) >= BATCHES_TO_COMPACT:
+        index_store.compact(spark, path)
 
 
-def _state_rows(df: DataFrame) -> DataFrame:
-    """Rows keyed for the merge: the larger (observed_at, change_id) wins.
+def maintain(changes: DataFrame, files: DataFrame, path: str, checkpoint_path: str,
+             available_now: bool = True) -> StreamingQuery:
+    """Start the stream that merges change events into the index stored at path.
 
-    Scan rows have a null observed_at, which orders below every event.
+    Without a stored index, that of the last full scan, `files`, is stored first.
     """
-    return df.select("file_path", F.struct("observed_at", "change_id", "kind", *STATE).alias("s"))
-
-
-def init_state(files: DataFrame, state_path: str, buckets: int = BUCKETS) -> None:
-    """Store the last full scan as the starting state, unless a state exists."""
-    if file_exists(files.sparkSession, state_path):
-        return
-    scan = files.select("file_path", F.lit(None).cast("timestamp").alias("observed_at"),
-                        F.lit(None).cast("bigint").alias("change_id"), F.lit("upsert").alias("kind"), *STATE)
-    scan.withColumn("bucket", _bucket(buckets)).write.partitionBy("bucket").parquet(state_path)
-
-
-def merge_batch(batch: DataFrame, state_path: str, buckets: int = BUCKETS) -> None:
-    """Apply one batch of change events to the stored state."""
-    spark = batch.sparkSession
-    events = batch.filter(F.col("kind").isin(*KINDS)).withColumn("bucket", _bucket(buckets))
-    touched = [r.bucket for r in events.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    base = spark.read.parquet(state_path).filter(F.col("bucket").isin(touched))
-    merged = (_state_rows(base).unionByName(_state_rows(events))
-              .groupBy("file_path").agg(F.max("s").alias("s"))
-              .select("file_path", *[F.col(f"s.{c}").alias(c) for c in ["observed_at", "change_id", "kind", *STATE]])
-              .withColumn("bucket", _bucket(buckets)))
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(state_path))
-
-
-def maintain(changes: DataFrame, files: DataFrame, state_path: str, checkpoint_path: str,
-             buckets: int = BUCKETS, available_now: bool = True) -> StreamingQuery:
-    """Start the stream that folds change events into the stored state."""
-    init_state(files, state_path, buckets)
-    writer = (changes.writeStream.option("checkpointLocation", checkpoint_path)
-              .foreachBatch(lambda df, batch_id: merge_batch(df, state_path, buckets)))
+    if not versions.versions(files.sparkSession, path):
+        index_store.replace(catalog.library_index(files), path)
+    writer = changes.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
+        lambda df, batch_id: merge_batch(df, path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_files(spark: SparkSession, state_path: str) -> DataFrame:
-    """The library file table as of the last applied batch."""
-    st = spark.read.parquet(state_path)
-    return st.filter(F.col("kind") == "upsert").select(*[f.name for f in schemas.LIBRARY_FILES.fields])
-
-
-def current_index(spark: SparkSession, state_path: str) -> DataFrame:
-    """The library index as of the last applied batch."""
-    return catalog.library_index(current_files(spark, state_path))
-
-
 def read_change_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Read a folder of change-feed Parquet files as a stream."""
     return (spark.readStream.schema(schemas.LIBRARY_CHANGES).option("maxFilesPerTrigger", files_per_batch)

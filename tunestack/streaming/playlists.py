@@ -3,7 +3,8 @@
 Playlist rows stream in; the library index and export list are static.
 Both reports are streaming aggregations whose running state lives in
 Spark's checkpoint, so a restart resumes without counting a row twice.
-Each trigger replaces the stored report with the complete aggregate.
+Each trigger stores the complete aggregate as a new version of the report, so
+readers always find a whole one.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators import catalog, matching, reports
+from ..sinks import versions
 
 
 def _start(agg: DataFrame, finish, out_path: str, checkpoint_path: str, available_now: bool) -> StreamingQuery:
     def write(df: DataFrame, batch_id: int) -> None:
-        finish(df).write.mode("overwrite").parquet(out_path)
+        versions.replace(finish(df), out_path)
 
     w = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
