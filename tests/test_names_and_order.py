@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tunestack.functions import text as tx
-from tunestack.operators import catalog, matching, reports
+from tunestack.operators import catalog, matching, playlists, reports
 from tunestack.plans import jobs
 from tunestack.sinks import files as sink
 from tunestack.sinks import index_store
@@ -69,7 +69,7 @@ def test_shopping_list_values(spark):
         ("Gym.csv", 8, "Here", "Ann", "One", 200_000),
     ])
     owned = index(spark, [("Ann/One/Here.mp3", 101.0), ("Ann/One/Here.flac", None)])
-    rows = [tuple(r) for r in reports.shopping_list(matching.missing_entries(wanted, owned)).collect()]
+    rows = [tuple(r) for r in reports.shopping_list(reports.missing_groups(wanted, owned)).collect()]
     assert rows == [
         ("ann", "GONE", "Two", 100_500, 2, "Gym; Road", False, False),
         ("Ann", "Here", "One", 200_000, 1, "Gym", False, False),
@@ -85,9 +85,20 @@ def test_hot_track_builds_no_pairs(spark):
         F.lit(None).cast("string").alias("track_uri"), F.lit(None).cast("long").alias("position"),
         F.lit(None).cast("timestamp").alias("added_at"))
     owned = index(spark, [(f"Ann/One{i}/Hit.mp3", 100.0) for i in range(3000)])
-    lacking = matching.missing_entries(catalog.playlist_entries(wanted), owned)
-    assert lacking.count() == 10_000
-    assert reports.shopping_list(lacking).first().Playlists_Count == 25
+    wanted = catalog.playlist_entries(wanted).checkpoint()
+    assert matching.missing_entries(wanted, owned).count() == 10_000
+    assert reports.shopping_list(reports.missing_groups(wanted, owned)).first().Playlists_Count == 25
+    matches = matching.playlist_matches(wanted, owned).checkpoint()
+    assert matches.count() == 50
+    summary = reports.coverage_summary(matches, owned, wanted).first()
+    assert (summary.Tracks, summary.Matched, summary.Unique_Missing) == (60_000_000, 30_000_000, 1)
+    assert sum(r.Matched_Tracks for r in reports.playlist_stats(matches).collect()) == 30_000_000
+    assert sum(r.tracks_skipped for r in playlists.export_log(matches).collect()) == 30_000_000
+    best = matching.match_confidence(wanted, owned).groupBy("match_class", "best_file", "gap_ms", "candidates").count().collect()
+    assert sorted(map(tuple, best)) == [("duration_mismatch", "Ann/One0/Hit.mp3", 200_000, 3000, 10_000),
+                                        ("within_tolerance", "Ann/One0/Hit.mp3", 0, 3000, 10_000)]
+    sweep = {r.tolerance_ms: r.matched_rows for r in reports.tolerance_sweep(wanted, owned).collect()}
+    assert sweep[0] == 30_000_000 and sweep[None] == 60_000_000
 
 
 def test_owned_durations_and_rankings(spark):

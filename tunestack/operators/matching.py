@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import KEY
@@ -71,29 +71,81 @@ def missing_entries(entries: DataFrame, index: DataFrame, tolerance_ms: int | No
     return entries.join(files, KEY, "left").filter(lacking).select(*entries.columns)
 
 
-def owned_durations(entries: DataFrame, index: DataFrame, tolerance_ms: int = 3000) -> DataFrame:
-    """Per key and duration, the number of `entries` and whether a file matches (`has_file`).
+def _by_duration(index: DataFrame) -> DataFrame:
+    """Files per key and duration: their number and the first path."""
+    return index.groupBy(*KEY, F.col("duration_ms").alias("at")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("file_path").alias("first_path"))
+
+
+def same_duration(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
+    """Join on the key and the duration, where null equals null."""
+    right = right.select(*[F.col(c).alias(f"_{c}" if c in (*KEY, "duration_ms") else c) for c in right.columns])
+    same = [F.col(c) == F.col(f"_{c}") for c in KEY] + [F.col("duration_ms").eqNullSafe(F.col("_duration_ms"))]
+    return left.join(right, same, how).drop(*[f"_{c}" for c in (*KEY, "duration_ms")])
+
+
+def file_counts(wanted: DataFrame, index: DataFrame, tolerances: tuple = (3000,)) -> DataFrame:
+    """For each key and duration of `wanted`, how many files have the key and how many are near enough.
 
-    File durations fall into buckets as wide as the tolerance, each kept as
-    its shortest and longest. A duration meets three buckets of its key, so a
-    key with thousands of entries and files builds no pairs.
+    Returns the distinct keys and durations with `files` (0 without the key) and
+    near_0, near_1, ... for the tolerances. A file is near if its duration
+    differs by no more than the tolerance, or if either duration is unknown; a
+    tolerance of None takes every file.
+
+    Files are counted per duration and summed in the order of duration, so the
+    files up to a duration are known at each place, and those within a
+    tolerance are the difference of two places. No entry meets a file: a key has
+    one row for each distinct duration, however many entries and files share it.
+    """
+    wanted = wanted.select(*KEY, "duration_ms").distinct()
+    held = _by_duration(index)
+    totals = held.groupBy(*KEY).agg(F.sum("n").alias("files"), F.coalesce(F.sum(F.when(F.col("at").isNull(), F.col("n"))), F.lit(0)).alias("unknown"))
+    checked = [(i, t) for i, t in enumerate(tolerances) if t is not None]
+    edges = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(sign).alias("sign"), (F.col("duration_ms") + by).alias("at"))
+                      for i, t in checked for sign, by in ((1, t), (-1, -t - 1))])
+    near = []
+    if checked:
+        probes = wanted.filter("duration_ms is not null").select(*KEY, "duration_ms", F.inline(edges)).withColumn("n", F.lit(0).cast("long"))
+        files = held.filter("at is not null").select(*KEY, "at", "n")
+        upto = Window.partitionBy(*KEY).orderBy("at")  # files at the same place are included
+        sums = probes.unionByName(files, allowMissingColumns=True).withColumn("upto", F.sum("n").over(upto)).filter("i is not null")
+        near = [F.sum(F.when(F.col("i") == i, F.col("sign") * F.col("upto"))).alias(f"within_{i}") for i, _ in checked]
+        wanted = same_duration(wanted, sums.groupBy(*KEY, "duration_ms").agg(*near))
+    found = wanted.join(totals, KEY, "left")
+    every = F.coalesce("files", F.lit(0))
+
+    def count(i, t):
+        if t is None:
+            return every.alias(f"near_{i}")
+        return F.when(F.col("duration_ms").isNull(), every).otherwise(
+            F.coalesce(F.col(f"within_{i}") + F.col("unknown"), F.lit(0))).alias(f"near_{i}")
+
+    return found.select(*KEY, "duration_ms", every.alias("files"), *[count(i, t) for i, t in enumerate(tolerances)])
+
+
+def with_match_counts(rows: DataFrame, index: DataFrame, tolerance_ms: int | None = 3000) -> DataFrame:
+    """Add how many rows `match_tracks` has for each row: match_rows, and matched_rows with a file.
+
+    `rows` has the key and duration_ms. Nothing is paired, see `file_counts`.
     """
-    def bucket(c):
-        return F.floor(F.col(c) / (tolerance_ms + 1))
-
-    wanted = entries.groupBy(*KEY, "duration_ms").agg(F.count(F.lit(1)).alias("entries")) \
-        .withColumn("_bucket", bucket("duration_ms"))
-    keys = index.groupBy(*KEY).agg(F.bool_or(F.col("duration_ms").isNull()).alias("_unknown"))
-    near = index.filter("duration_ms is not null").groupBy(*KEY, bucket("duration_ms").alias("_own")).agg(
-        F.min("duration_ms").alias("_shortest"), F.max("duration_ms").alias("_longest"))
-    near = near.withColumn("_bucket", F.explode(F.array(*[F.col("_own") + i for i in (-1, 0, 1)])))
-    # Of another bucket, the end towards the duration decides; all of its own bucket is near.
-    d = F.col("duration_ms")
-    close = (F.col("_own") == bucket("duration_ms")) | (F.when(F.col("_own") < bucket("duration_ms"), d - F.col("_longest"))
-                                                       .otherwise(F.col("_shortest") - d) <= tolerance_ms)
-    found = wanted.join(keys, KEY, "left").join(near, [*KEY, "_bucket"], "left")
-    has_file = F.col("_unknown").isNotNull() & (F.col("_unknown") | d.isNull() | F.coalesce(close, F.lit(False)))
-    return found.groupBy(*KEY, "duration_ms", "entries").agg(F.bool_or(has_file).alias("has_file"))
+    counts = file_counts(rows, index, (tolerance_ms,)).select(
+        *KEY, "duration_ms", F.greatest("files", F.lit(1)).alias("match_rows"), F.col("near_0").alias("matched_rows"))
+    return same_duration(rows, counts)
+
+
+def playlist_matches(entries: DataFrame, index: DataFrame, tolerance_ms: int | None = 3000) -> DataFrame:
+    """Per playlist, key and duration: the rows that `match_tracks` has and those with a file, with the playlist's flags."""
+    rows = entries.groupBy("playlist_name", *KEY, "duration_ms").agg(
+        F.count(F.lit(1)).alias("n"), F.bool_or("is_liked").alias("is_liked"), F.bool_or("is_top_songs").alias("is_top_songs"))
+    return with_match_counts(rows, index, tolerance_ms).withColumns({
+        "match_rows": F.col("n") * F.col("match_rows"), "matched_rows": F.col("n") * F.col("matched_rows")}).drop("n")
+
+
+def owned_durations(entries: DataFrame, index: DataFrame, tolerance_ms: int = 3000) -> DataFrame:
+    """Per key and duration, the number of `entries` and whether a file matches (`has_file`)."""
+    wanted = entries.groupBy(*KEY, "duration_ms").agg(F.count(F.lit(1)).alias("entries"))
+    return with_match_counts(wanted, index, tolerance_ms).select(
+        *KEY, "duration_ms", "entries", (F.col("matched_rows") > 0).alias("has_file"))
 
 
 def orphaned_files(index: DataFrame, entries: DataFrame) -> DataFrame:
@@ -127,26 +179,45 @@ def duration_mismatches(entries: DataFrame, index: DataFrame, tolerance_ms: int
                     "file_path", "duration_ms", "duration_ms_local", diff.alias("diff_ms")))
 
 
+def nearest_files(wanted: DataFrame, index: DataFrame) -> DataFrame:
+    """For each key and duration of `wanted`, the file nearest in duration.
+
+    Returns the distinct keys and durations that have files, with best_file,
+    gap_ms (null if either duration is unknown) and candidates, the number of
+    files of the key. Of equally near files the first path counts.
+
+    A sweep over the durations of a key carries the last file met, once upward
+    and once downward, so no entry is paired with all files of its key.
+    """
+    wanted = wanted.select(*KEY, "duration_ms").distinct()
+    held = _by_duration(index)
+    totals = held.groupBy(*KEY).agg(F.sum("n").alias("candidates"), F.min("first_path").alias("any_path"))
+    files = held.filter("at is not null").select(*KEY, "at", F.struct("at", "first_path").alias("file"))
+    probes = wanted.filter("duration_ms is not null").select(*KEY, "duration_ms", F.col("duration_ms").alias("at"))
+    up, down = (Window.partitionBy(*KEY).orderBy(order) for order in (F.asc("at"), F.desc("at")))
+    swept = probes.unionByName(files, allowMissingColumns=True).select(
+        *KEY, "duration_ms", F.max("file").over(up).alias("below"), F.min("file").over(down).alias("above")).filter("duration_ms is not null")
+
+    def gap(file):
+        return F.when(F.col(file).isNotNull(), F.struct(
+            F.abs(F.col(f"{file}.at") - F.col("duration_ms")).alias("gap"), F.col(f"{file}.first_path").alias("path")))
+
+    near = swept.select(*KEY, "duration_ms", F.least(gap("below"), gap("above")).alias("best"))
+    return same_duration(wanted.join(totals, KEY), near).select(
+        *KEY, "duration_ms", F.coalesce("best.path", "any_path").alias("best_file"), F.col("best.gap").alias("gap_ms"), "candidates")
+
+
 def match_confidence(entries: DataFrame, index: DataFrame, tolerance_ms: int = 3000) -> DataFrame:
     """Each entry's best file by duration gap and a confidence class.
 
-    The best candidate is chosen with a min over a struct (null gaps last,
-    then file_path), a partial aggregate that needs no sort of the
-    candidates and stays bounded for hot keys.
+    Unknown gaps come last, and equal gaps go by path. Repeated rows of an entry
+    count once.
     """
-    lib = index.select(*KEY, "file_path", F.col("duration_ms").alias("dl"))
-    e = entries.select("source_file", "row_ord", *KEY, "duration_ms")
-    pairs = e.join(lib, KEY, "left")
-    gap = F.abs(F.col("duration_ms") - F.col("dl"))
-    ranked = pairs.select(
-        "source_file", "row_ord", "file_path",
-        F.struct(gap.isNull().alias("g_null"), gap.alias("gap"), F.col("file_path").alias("fp")).alias("rk"))
-    best = ranked.groupBy("source_file", "row_ord").agg(
-        F.min(F.when(F.col("file_path").isNotNull(), F.col("rk"))).alias("best"),
-        F.count("file_path").alias("candidates"))
-    cls = (F.when(F.col("candidates") == 0, "none")
-           .when(F.col("best.gap").isNull(), "duration_unknown")
-           .when(F.col("best.gap") <= tolerance_ms, "within_tolerance")
+    e = entries.select("source_file", "row_ord", *KEY, "duration_ms").dropDuplicates(["source_file", "row_ord"])
+    best = same_duration(e, nearest_files(e, index))
+    cls = (F.when(F.col("candidates").isNull(), "none")
+           .when(F.col("gap_ms").isNull(), "duration_unknown")
+           .when(F.col("gap_ms") <= tolerance_ms, "within_tolerance")
            .otherwise("duration_mismatch"))
-    return best.select("source_file", "row_ord", F.col("best.fp").alias("best_file"),
-                       cls.alias("match_class"), F.col("best.gap").alias("gap_ms"), "candidates")
+    return best.select("source_file", "row_ord", "best_file", cls.alias("match_class"), "gap_ms",
+                       F.coalesce("candidates", F.lit(0)).alias("candidates"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import text as tx
 from ..schemas import KEY
 from . import catalog
-from .matching import missing, orphaned_files, owned_durations
+from .matching import file_counts, missing_entries, orphaned_files, owned_durations, same_duration, with_match_counts
 
 def shopping_order():
     """Report order of the shopping list."""
@@ -25,9 +25,27 @@ def _entry_order():
     return F.struct("source_file", "row_ord")
 
 
-def first_non_null(c: str):
-    """Value of c on the earliest row (source_file, row_ord) where it is not null."""
-    return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), _entry_order()))
+def _first(c: str, known: bool = False):
+    """The earliest row's place and its value of c; with known, of the rows where c is not null."""
+    found = F.struct("source_file", "row_ord", F.col(c).alias("value"))
+    return F.min(F.when(F.col(c).isNotNull(), found) if known else found)
+
+
+def _gathered(rows) -> DataFrame:
+    """What the shopping list needs of grouped entries, in a form that can be merged further."""
+    return rows.agg(
+        _first("primary_artist").alias("artist"), _first("track_name", True).alias("title"),
+        _first("album_name", True).alias("album"), F.max(F.coalesce(F.col("album_name") != "", F.lit(False))).alias("album_known"),
+        _first("duration_ms", True).alias("duration"), F.collect_set("playlist_name").alias("names"),
+        F.bool_or("is_liked").alias("liked"), F.bool_or("is_top_songs").alias("top"))
+
+
+def _shopping_columns(gathered: DataFrame) -> DataFrame:
+    return gathered.select(
+        *KEY, F.col("artist.value").alias("Artist"), F.col("title.value").alias("Title"),
+        F.when(F.col("album_known"), F.col("album.value")).alias("Album"), F.col("duration.value").alias("Duration_ms"),
+        F.size("names").cast("bigint").alias("Playlists_Count"), F.array_join(F.array_sort("names"), "; ").alias("Playlists"),
+        F.col("liked").alias("Is_Liked"), F.col("top").alias("Is_Top_Songs"))
 
 
 def shopping_groups(rows: DataFrame) -> DataFrame:
@@ -35,32 +53,30 @@ def shopping_groups(rows: DataFrame) -> DataFrame:
 
     Repeated rows of an entry change nothing.
     """
-    album_known = F.max(F.coalesce(F.col("album_name") != "", F.lit(False)))
-    return rows.groupBy(*KEY).agg(
-        F.min_by("primary_artist", _entry_order()).alias("Artist"),
-        first_non_null("track_name").alias("Title"),
-        F.when(album_known, first_non_null("album_name")).alias("Album"),
-        first_non_null("duration_ms").alias("Duration_ms"),
-        F.array_sort(F.collect_set("playlist_name")).alias("_names"),
-        F.bool_or("is_liked").alias("Is_Liked"),
-        F.bool_or("is_top_songs").alias("Is_Top_Songs"),
-    ).select(
-        *KEY, "Artist", "Title", "Album", "Duration_ms",
-        F.size("_names").cast("bigint").alias("Playlists_Count"),
-        F.array_join("_names", "; ").alias("Playlists"),
-        "Is_Liked", "Is_Top_Songs",
-    )
+    return _shopping_columns(_gathered(rows.groupBy(*KEY)))
+
+
+def missing_groups(entries: DataFrame, index: DataFrame, tolerance_ms: int | None = 3000) -> DataFrame:
+    """`shopping_groups` of the entries that miss a file.
+
+    Entries are gathered per key and duration, which decide whether a file is
+    missing, before they meet the files: a track that every playlist wants
+    reaches the join as a few rows.
+    """
+    wanted = _gathered(entries.withColumn("_ms", F.col("duration_ms")).groupBy(*KEY, "_ms")).withColumnRenamed("_ms", "duration_ms")
+    lacking = missing_entries(wanted, index, tolerance_ms).groupBy(*KEY).agg(
+        *[F.min(c).alias(c) for c in ("artist", "title", "album", "duration")], F.max("album_known").alias("album_known"),
+        F.array_distinct(F.flatten(F.collect_list("names"))).alias("names"), F.bool_or("liked").alias("liked"), F.bool_or("top").alias("top"))
+    return _shopping_columns(lacking)
 
 
 SHOPPING_COLUMNS = ["Artist", "Title", "Album", "Duration_ms", "Playlists_Count",
                     "Playlists", "Is_Liked", "Is_Top_Songs"]
 
 
-def shopping_list(rows: DataFrame) -> DataFrame:
+def shopping_list(groups: DataFrame) -> DataFrame:
     """Each missing track once, most wanted first."""
-    return (shopping_groups(rows)
-            .orderBy(*shopping_order(), *KEY)
-            .select(*SHOPPING_COLUMNS))
+    return groups.orderBy(*shopping_order(), *KEY).select(*SHOPPING_COLUMNS)
 
 
 def preview(df: DataFrame, order, n: int = 5) -> DataFrame:
@@ -74,15 +90,15 @@ def preview(df: DataFrame, order, n: int = 5) -> DataFrame:
     return top.select(F.row_number().over(w).cast("bigint").alias("rank"), *df.columns)
 
 
-def shopping_list_preview(rows: DataFrame, n: int = 5) -> DataFrame:
-    return preview(shopping_groups(rows).select(*SHOPPING_COLUMNS), shopping_order(), n)
+def shopping_list_preview(groups: DataFrame, n: int = 5) -> DataFrame:
+    return preview(groups.select(*SHOPPING_COLUMNS), shopping_order(), n)
 
 
-def playlist_stats_table(matched: DataFrame) -> DataFrame:
-    """Per playlist: rows, matched, missing, flags and percent complete."""
-    g = matched.groupBy("playlist_name").agg(
-        F.count(F.lit(1)).alias("Total_Tracks"),
-        F.count("file_path").alias("Matched_Tracks"),
+def playlist_stats_table(matches: DataFrame) -> DataFrame:
+    """Per playlist: rows, matched, missing, flags and percent complete, from `matching.playlist_matches`."""
+    g = matches.groupBy("playlist_name").agg(
+        F.sum("match_rows").alias("Total_Tracks"),
+        F.sum("matched_rows").alias("Matched_Tracks"),
         F.bool_or("is_liked").alias("Liked_Snapshot"),
         F.bool_or("is_top_songs").alias("Top_Songs_Snapshot"),
     )
@@ -102,12 +118,12 @@ def stats_order():
     return [F.col("Percent_Complete").desc(), F.col("playlist_name").asc()]
 
 
-def playlist_stats(matched: DataFrame) -> DataFrame:
-    return playlist_stats_table(matched).orderBy(*stats_order())
+def playlist_stats(matches: DataFrame) -> DataFrame:
+    return playlist_stats_table(matches).orderBy(*stats_order())
 
 
-def playlist_stats_preview(matched: DataFrame, n: int = 5) -> DataFrame:
-    return preview(playlist_stats_table(matched), stats_order(), n)
+def playlist_stats_preview(matches: DataFrame, n: int = 5) -> DataFrame:
+    return preview(playlist_stats_table(matches), stats_order(), n)
 
 
 def unique_missing(rows: DataFrame) -> DataFrame:
@@ -127,49 +143,51 @@ def unique_missing_approx(rows: DataFrame, lg_k: int = 16) -> DataFrame:
     return est.select(F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("Unique_Missing_Estimate"))
 
 
-def coverage_summary(matched: DataFrame, index: DataFrame, entries: DataFrame) -> DataFrame:
+def coverage_summary(matches: DataFrame, index: DataFrame, entries: DataFrame) -> DataFrame:
     """One row of totals over the reconciliation, zeros for empty inputs.
 
-    The three inputs are tagged and unioned so that one global aggregation
-    computes every figure; no join between one-row results is needed.
+    `matches` comes from `matching.playlist_matches`. The three inputs are tagged
+    and unioned so that one global aggregation computes every figure; no join
+    between one-row results is needed.
     """
-    m = matched.select(F.lit(0).alias("src"), "playlist_name", *KEY,
-                       F.col("file_path").isNull().alias("is_missing"))
-    lib = index.select(F.lit(1).alias("src"), F.lit(None).cast("string").alias("playlist_name"),
-                       F.lit("").alias(KEY[0]), F.lit("").alias(KEY[1]), F.lit(False).alias("is_missing"))
-    orph = orphaned_files(index, entries).select(
-        F.lit(2).alias("src"), F.lit(None).cast("string").alias("playlist_name"),
-        F.lit("").alias(KEY[0]), F.lit("").alias(KEY[1]), F.lit(False).alias("is_missing"))
-    u = m.unionByName(lib).unionByName(orph)
-    in_m = F.col("src") == 0
-    miss = in_m & F.col("is_missing")
+    m = matches.select(F.lit(0).alias("src"), "playlist_name", *KEY, "match_rows", "matched_rows")
+    u = m.unionByName(index.select(F.lit(1).alias("src")), allowMissingColumns=True) \
+        .unionByName(orphaned_files(index, entries).select(F.lit(2).alias("src")), allowMissingColumns=True)
+    lacking = F.col("match_rows") > F.col("matched_rows")
     agg = u.agg(
-        F.count_distinct(F.when(in_m, F.col("playlist_name"))).alias("Playlists"),
-        F.count(F.when(in_m, 1)).alias("Tracks"),
-        F.count(F.when(in_m & ~F.col("is_missing"), 1)).alias("Matched"),
+        F.count_distinct("playlist_name").alias("Playlists"),
+        F.coalesce(F.sum("match_rows"), F.lit(0)).alias("Tracks"),
+        F.coalesce(F.sum("matched_rows"), F.lit(0)).alias("Matched"),
         F.count(F.when(F.col("src") == 1, 1)).alias("Library_Tracks"),
-        F.count_distinct(F.when(miss, F.col(KEY[0])), F.when(miss, F.col(KEY[1]))).alias("Unique_Missing"),
+        F.count_distinct(F.when(lacking, F.col(KEY[0])), F.when(lacking, F.col(KEY[1]))).alias("Unique_Missing"),
         F.count(F.when(F.col("src") == 2, 1)).alias("Orphans"),
     )
     return agg.select("Playlists", "Tracks", "Matched", (F.col("Tracks") - F.col("Matched")).alias("Missing"),
                       "Library_Tracks", "Unique_Missing", "Orphans")
 
 
-def playlist_missing_tracks(matched: DataFrame) -> DataFrame:
+def _missing_rows(entries: DataFrame, index: DataFrame, tolerance_ms: int | None) -> DataFrame:
+    """The entries that miss a file, with the number of rows that `match_tracks` has without one."""
+    counted = with_match_counts(entries, index, tolerance_ms)
+    return counted.withColumn("lacking", F.col("match_rows") - F.col("matched_rows")).filter("lacking > 0")
+
+
+def playlist_missing_tracks(entries: DataFrame, index: DataFrame, tolerance_ms: int | None = 3000) -> DataFrame:
     """Per playlist, each distinct missing track with its first row's text."""
     first = F.min(F.struct("source_file", "row_ord", "primary_artist", "track_name"))
-    g = missing(matched).groupBy("playlist_name", *KEY).agg(first.alias("f"), F.count(F.lit(1)).alias("rows"))
+    g = _missing_rows(entries, index, tolerance_ms).groupBy("playlist_name", *KEY).agg(
+        first.alias("f"), F.sum("lacking").alias("rows"))
     return g.select("playlist_name", *KEY, F.col("f.primary_artist").alias("Artist"),
                     F.col("f.track_name").alias("Title"), "rows", F.col("f.row_ord").alias("first_row_ord"))
 
 
-def missing_albums(matched: DataFrame) -> DataFrame:
+def missing_albums(entries: DataFrame, index: DataFrame, tolerance_ms: int | None = 3000) -> DataFrame:
     """Missing tracks grouped by artist and album, albums with most gaps first."""
-    rows = missing(matched).withColumn("album_canonical", tx.canonicalize("album_name")) \
+    rows = _missing_rows(entries, index, tolerance_ms).withColumn("album_canonical", tx.canonicalize("album_name")) \
         .filter(F.col("album_canonical") != "")
     g = rows.groupBy("artist_canonical", "album_canonical").agg(
         F.count_distinct("title_canonical").alias("missing_tracks"),
-        F.count(F.lit(1)).alias("missing_rows"),
+        F.sum("lacking").alias("missing_rows"),
         F.count_distinct("playlist_name").alias("playlists"))
     return g.orderBy(F.col("missing_tracks").desc(), "artist_canonical", "album_canonical")
 
@@ -245,49 +263,31 @@ def orphan_albums(index: DataFrame, entries: DataFrame) -> DataFrame:
             .orderBy(F.col("orphan_files").desc(), "folder"))
 
 
-NO_FILE = 2 ** 62
-
-
 def tolerance_sweep(entries: DataFrame, index: DataFrame,
                     tolerances=(0, 1000, 2000, 3000, 5000, 10000, None)) -> DataFrame:
     """Matched and missing counts for several duration tolerances at once.
 
-    Entries and files are counted per key and duration before they meet. Each
-    pair of durations gets the smallest tolerance at which it matches: the
-    gap, -1 when a duration is unknown (always matched) or NO_FILE when no
-    file has the key. It is matched at t when that threshold is at most t, so
-    one join and two aggregations serve every setting.
+    One pass over the durations of each key counts the near files for every
+    tolerance, see `matching.file_counts`.
     """
     wanted = _distinct_entries(entries).groupBy(*KEY, "duration_ms").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("entries"))
-    held = index.groupBy(*KEY, F.col("duration_ms").alias("duration_ms_local")).agg(F.count(F.lit(1)).alias("files"))
-    gap = F.abs(F.col("duration_ms") - F.col("duration_ms_local"))
-    thr = F.when(F.col("files").isNull(), F.lit(NO_FILE)).when(gap.isNull(), F.lit(-1)).otherwise(gap)
-    pairs = wanted.join(held, KEY, "left").select(
-        *KEY, "duration_ms", "entries", thr.alias("thr"), (F.col("rows") * F.coalesce("files", F.lit(1))).alias("n"))
-
-    def within(c, t):
-        return F.col(c) <= (NO_FILE - 1 if t is None else t)
-
-    per_duration = pairs.groupBy(*KEY, "duration_ms", "entries").agg(
-        F.sum("n").alias("n"), F.min("thr").alias("min_thr"), F.max("thr").alias("max_thr"),
-        *[F.sum(F.when(within("thr", t), F.col("n"))).alias(f"m{i}") for i, t in enumerate(tolerances)])
-    per_key = per_duration.groupBy(*KEY).agg(
-        F.sum("n").alias("n"), F.max("max_thr").alias("max_thr"),
-        *[F.sum(f"m{i}").alias(f"m{i}") for i in range(len(tolerances))],
-        *[F.sum(F.when(within("min_thr", t), F.col("entries"))).alias(f"e{i}") for i, t in enumerate(tolerances)])
+    counted = same_duration(wanted, file_counts(wanted, index, tolerances))
+    total = F.col("rows") * F.greatest("files", F.lit(1))
+    numbers = range(len(tolerances))
+    per_key = counted.groupBy(*KEY).agg(
+        F.sum(total).alias("n"), *[F.sum(F.col("rows") * F.col(f"near_{i}")).alias(f"m{i}") for i in numbers],
+        *[F.sum(F.when(F.col(f"near_{i}") > 0, F.col("entries"))).alias(f"e{i}") for i in numbers])
     tot = per_key.agg(
-        F.sum("n").alias("rows"),
-        *[F.sum(f"m{i}").alias(f"m{i}") for i in range(len(tolerances))],
-        *[F.sum(f"e{i}").alias(f"e{i}") for i in range(len(tolerances))],
-        *[F.count(F.when(F.col("max_thr") > (NO_FILE - 1 if t is None else t), 1)).alias(f"u{i}")
-          for i, t in enumerate(tolerances)])
-    structs = [F.struct(F.lit(t).cast("bigint").alias("tolerance_ms"),
-                        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-                        F.coalesce(F.col(f"m{i}"), F.lit(0)).cast("bigint").alias("matched_rows"),
-                        F.coalesce(F.col("rows") - F.col(f"m{i}"), F.lit(0)).cast("bigint").alias("missing_rows"),
-                        F.col(f"u{i}").cast("bigint").alias("unique_missing"),
-                        F.coalesce(F.col(f"e{i}"), F.lit(0)).cast("bigint").alias("entries_matched"))
+        F.sum("n").alias("rows"), *[F.sum(f"{c}{i}").alias(f"{c}{i}") for c in "me" for i in numbers],
+        *[F.count(F.when(F.col("n") > F.col(f"m{i}"), 1)).alias(f"u{i}") for i in numbers])
+
+    def number(c):
+        return F.coalesce(c, F.lit(0)).cast("bigint")
+
+    structs = [F.struct(F.lit(t).cast("bigint").alias("tolerance_ms"), number(F.col("rows")).alias("rows"),
+                        number(F.col(f"m{i}")).alias("matched_rows"), number(F.col("rows") - F.col(f"m{i}")).alias("missing_rows"),
+                        F.col(f"u{i}").alias("unique_missing"), number(F.col(f"e{i}")).alias("entries_matched"))
                for i, t in enumerate(tolerances)]
     return tot.select(F.inline(F.array(*structs)))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog, changes, clusters, ingest, matching, playlists, reports, similarity, \
     suggestions
+from ..schemas import KEY
 from ..session import run_dir
 from ..sinks import files as sink
 from ..sinks import index_store, versions
@@ -37,6 +38,14 @@ def missing_of(spark: SparkSession, root: str, tolerance_ms: int | None = TOLERA
     return matching.missing_entries(entries_of(spark, root), index_of(spark, root), tolerance_ms)
 
 
+def matches_of(spark: SparkSession, root: str) -> DataFrame:
+    return matching.playlist_matches(entries_of(spark, root), index_of(spark, root), TOLERANCE_MS)
+
+
+def missing_groups_of(spark: SparkSession, root: str, tolerance_ms: int | None = TOLERANCE_MS) -> DataFrame:
+    return reports.missing_groups(entries_of(spark, root), index_of(spark, root), tolerance_ms)
+
+
 def _stored(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     """Store df as the table <out_dir>/<name>, in place of an earlier version; without out_dir in a new run folder."""
     return versions.replace(df, f"{(out_dir or run_dir(df.sparkSession, name)).rstrip('/')}/{name}")
@@ -74,16 +83,16 @@ def track_matching(spark: SparkSession, root: str) -> DataFrame:
 
 def shopping_list(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Missing tracks, once each, most wanted first; also written as a dated CSV."""
-    return _report(reports.shopping_list(missing_of(spark, root)), out_dir, "shopping_list")
+    return _report(reports.shopping_list(missing_groups_of(spark, root)), out_dir, "shopping_list")
 
 
 def shopping_list_any_duration(spark: SparkSession, root: str) -> DataFrame:
     """Shopping list with the duration check switched off."""
-    return reports.shopping_list(missing_of(spark, root, None))
+    return reports.shopping_list(missing_groups_of(spark, root, None))
 
 
 def shopping_list_preview(spark: SparkSession, root: str) -> DataFrame:
-    return reports.shopping_list_preview(missing_of(spark, root))
+    return reports.shopping_list_preview(missing_groups_of(spark, root))
 
 
 def orphaned_tracks(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -93,19 +102,20 @@ def orphaned_tracks(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def playlist_stats(spark: SparkSession, root: str) -> DataFrame:
-    return reports.playlist_stats(matched_of(spark, root))
+    return reports.playlist_stats(matches_of(spark, root))
 
 
 def playlist_stats_preview(spark: SparkSession, root: str) -> DataFrame:
-    return reports.playlist_stats_preview(matched_of(spark, root))
+    return reports.playlist_stats_preview(matches_of(spark, root))
 
 
 def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.coverage_summary(matched_of(spark, root), index_of(spark, root), entries_of(spark, root))
+    return reports.coverage_summary(matches_of(spark, root), index_of(spark, root), entries_of(spark, root))
 
 
 def unique_missing(spark: SparkSession, root: str) -> DataFrame:
-    return reports.unique_missing(missing_of(spark, root))
+    wanted = entries_of(spark, root).select(*KEY, "duration_ms").distinct()
+    return reports.unique_missing(matching.missing_entries(wanted, index_of(spark, root), TOLERANCE_MS))
 
 
 def unique_missing_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +127,7 @@ def m3u8_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_log(spark: SparkSession, root: str) -> DataFrame:
-    return playlists.export_log(matched_of(spark, root))
+    return playlists.export_log(matches_of(spark, root))
 
 
 def safe_name_collisions(spark: SparkSession, root: str) -> DataFrame:
@@ -129,11 +139,11 @@ def device_copy_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def playlist_missing_tracks(spark: SparkSession, root: str) -> DataFrame:
-    return reports.playlist_missing_tracks(matched_of(spark, root))
+    return reports.playlist_missing_tracks(entries_of(spark, root), index_of(spark, root), TOLERANCE_MS)
 
 
 def missing_albums(spark: SparkSession, root: str) -> DataFrame:
-    return reports.missing_albums(matched_of(spark, root))
+    return reports.missing_albums(entries_of(spark, root), index_of(spark, root), TOLERANCE_MS)
 
 
 def top_artists(spark: SparkSession, root: str) -> DataFrame:
@@ -243,8 +253,8 @@ def index_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shopping_list_after_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    m = matching.missing_entries(entries_of(spark, root), upserted_index_of(spark, root), TOLERANCE_MS)
-    return _report(reports.shopping_list(m), out_dir, "shopping_list")
+    groups = reports.missing_groups(entries_of(spark, root), upserted_index_of(spark, root), TOLERANCE_MS)
+    return _report(reports.shopping_list(groups), out_dir, "shopping_list")
 
 
 def orphaned_tracks_after_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -254,8 +264,8 @@ def orphaned_tracks_after_changes(spark: SparkSession, root: str, out_dir: str |
 
 def shopping_list_changes(spark: SparkSession, root: str) -> DataFrame:
     entries = entries_of(spark, root)
-    before = reports.shopping_groups(matching.missing_entries(entries, index_of(spark, root), TOLERANCE_MS))
-    after = reports.shopping_groups(matching.missing_entries(entries, upserted_index_of(spark, root), TOLERANCE_MS))
+    before = reports.missing_groups(entries, index_of(spark, root), TOLERANCE_MS)
+    after = reports.missing_groups(entries, upserted_index_of(spark, root), TOLERANCE_MS)
     return changes.shopping_list_changes(before, after)
 
 
@@ -347,7 +357,7 @@ def playlist_header_check(spark: SparkSession, root: str, out_dir: str | None =
 def device_playlist_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write device playlists under <out_dir>/Playlists; return the export log."""
     out = out_dir or run_dir(spark, "device_playlist_export")
-    return refresh.device_playlist_export(matched_of(spark, root), out)
+    return refresh.device_playlist_export(matched_of(spark, root), matches_of(spark, root), out)
 
 
 def full_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
