@@ -6,12 +6,13 @@ track that thousands of playlists list costs one row per duration.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as tx
 from ..schemas import KEY
 from . import reports
+from .matching import orphaned_files
 
 
 def core_text(c) -> Column:
@@ -71,3 +72,20 @@ def tag_repairs(entries: DataFrame, index: DataFrame, files: DataFrame, toleranc
     return votes.groupBy("file_path", "field").agg(
         F.min_by("value", F.struct(-F.col("n"), "value")).alias("suggestion"),
         F.max("n").alias("votes"), F.sum("n").alias("offers"))
+
+
+def playlists_for_orphans(index: DataFrame, entries: DataFrame, n: int = 3) -> DataFrame:
+    """For each file that no playlist uses, the n playlists that feature its artist most.
+
+    share is the part of a playlist's entries that have the artist. Files without
+    an artist get no suggestion. Each task keeps only the first n playlists of an
+    artist, so an artist in every playlist is no burden.
+    """
+    per_artist = entries.groupBy("playlist_name", "artist_canonical").agg(F.count(F.lit(1)).alias("artist_entries"))
+    totals = per_artist.groupBy("playlist_name").agg(F.sum("artist_entries").alias("total"))
+    suits = per_artist.filter("artist_canonical != ''").join(totals, "playlist_name").withColumn(
+        "share", F.col("artist_entries") / F.col("total"))
+    order = Window.partitionBy("artist_canonical").orderBy(F.desc("share"), "playlist_name")
+    best = suits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
+    return orphaned_files(index, entries).select("file_path", "artist_canonical").join(best, "artist_canonical").select(
+        "file_path", F.col("rank").cast("long").alias("rank"), "playlist_name", "artist_entries", "share")

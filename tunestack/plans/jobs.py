@@ -430,3 +430,39 @@ def device_sync_plan(spark: SparkSession, root: str) -> DataFrame:
     after = matching.match_tracks(entries_of(spark, root), upserted_index_of(spark, root), TOLERANCE_MS)
     return playlists.device_sync(matched_of(spark, root), after, tables.library_files(spark, root),
                                  merged_files_of(spark, root))
+
+
+def orphan_playlist_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return suggestions.playlists_for_orphans(index_of(spark, root), entries_of(spark, root))
+
+
+def incremental_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Process library changes, new downloads and playlists exported again; return each playlist's progress.
+
+    The stored index takes in the change feed and the accepted downloads, the
+    stored entries those of the new exports, and every report is renewed. A
+    playlist has its tracks and matched tracks before and after.
+    """
+    out = (out_dir or run_dir(spark, "incremental_refresh")).rstrip("/")
+    path, feed, staged = f"{out}/library_index", changes_of(spark, root), tables.staged_files(spark, root)
+    before = matches_of(spark, root).select("playlist_name", "match_rows", "matched_rows")
+
+    files = versions.replace(merged_files_of(spark, root), f"{out}/library_files")
+    plan = versions.replace(ingest.plan_ingest(staged, files, tables.playlist_exports(spark, root)), f"{out}/ingest_plan")
+    versions.replace(ingest.playlist_updates(plan), f"{out}/playlist_updates")
+    index_store.replace(index_of(spark, root), path)
+    index_store.merge(feed, path)
+    # Downloads are filed after the last change of the feed.
+    latest = feed.agg(F.max("observed_at")).first()[0]
+    filed = ingest.library_after_ingest(files.limit(0), plan, staged).withColumns({
+        "observed_at": F.coalesce(F.lit(latest), F.current_timestamp()) + F.expr("interval 1 second"),
+        "change_id": F.lit(None).cast("long"), "kind": F.lit("upsert")})
+    index_store.merge(filed, path)
+
+    playlist_reexport_refresh(spark, root, out_dir=out)
+    entries = versions.read(spark, f"{out}/refreshed_entries")
+    after = refresh.renew_reports(entries, index_store.read(spark, path), out, sink.stamp())
+    both = before.select("playlist_name", F.col("match_rows").alias("old_tracks"), F.col("matched_rows").alias("old_matched")).unionByName(
+        after.select("playlist_name", F.col("match_rows").alias("new_tracks"), F.col("matched_rows").alias("new_matched")), True)
+    return both.groupBy("playlist_name").agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("old_tracks", "old_matched", "new_tracks", "new_matched")])

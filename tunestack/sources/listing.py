@@ -1,8 +1,7 @@
 """Listing a folder tree and reading audio tags, as distributed jobs.
 
-The driver lists only the top level of the root; each top-level folder is
-then walked by an executor, so a library of millions of files is listed in
-parallel. Unlike Spark's binaryFile source this keeps empty files and names
+A tree is listed level by level, and the folders of each level are dealt out to
+all tasks anew, so one huge top-level folder is listed in parallel, too. Unlike Spark's binaryFile source this keeps empty files and names
 starting with '.' or '_' (AppleDouble files, '_Extras' folders), which are
 real members of a music library.
 """
@@ -10,6 +9,7 @@ real members of a music library.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import text as tx
+from ..session import shared_dir
 
 LISTING = "file_path string, size_bytes long, modified_at timestamp"
 
@@ -29,32 +30,30 @@ def _fs(root: str):
 def list_files(spark: SparkSession, root: str, suffixes=None) -> DataFrame:
     """Regular files under root, paths relative to it, optionally by suffix (any case).
 
-    An absent root gives no rows.
+    An absent root gives no rows. A folder that vanishes meanwhile counts as
+    empty.
     """
-    import pyarrow.fs as pafs
-    fs, base = _fs(root.rstrip("/"))
-    info = fs.get_file_info(base)
-    if info.type != pafs.FileType.Directory:
-        return spark.createDataFrame([], LISTING)
-    top = [(i.path[len(base) + 1:], i.type == pafs.FileType.Directory)
-           for i in fs.get_file_info(pafs.FileSelector(base))]
-    entries = spark.createDataFrame(top or [("", False)], "entry string, is_dir boolean").filter(F.col("entry") != "")
-
-    def walk(batches):
+    shared_dir(spark)
+    root, n = root.rstrip("/"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def members(batches):
         import pyarrow.fs as pafs
-        fs, base = _fs(root.rstrip("/"))
+        fs, base = _fs(root)
         for pdf in batches:
-            rows = []
-            for entry, is_dir in zip(pdf["entry"], pdf["is_dir"]):
-                found = (fs.get_file_info(pafs.FileSelector(f"{base}/{entry}", recursive=True)) if is_dir
-                         else fs.get_file_info([f"{base}/{entry}"]))
-                for i in found:
-                    if i.type == pafs.FileType.File:
-                        rows.append((i.path[len(base) + 1:], i.size, i.mtime))
-            yield pd.DataFrame(rows, columns=["file_path", "size_bytes", "modified_at"])
-
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    files = entries.repartition(n).mapInPandas(walk, LISTING)
+            for folder in pdf["folder"]:
+                found = fs.get_file_info(pafs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True))
+                yield pd.DataFrame([(i.path[len(base) + 1:], i.size, i.mtime, i.type == pafs.FileType.Directory)
+                                    for i in found if i.type != pafs.FileType.NotFound],
+                                   columns=["file_path", "size_bytes", "modified_at", "is_folder"])
+
+    folders, levels = spark.createDataFrame([("",)], "folder string"), []
+    while True:
+        level = folders.repartition(n).mapInPandas(members, f"{LISTING}, is_folder boolean").checkpoint()
+        levels.append(level.filter("not is_folder").drop("is_folder"))
+        folders = level.filter("is_folder").select(F.col("file_path").alias("folder"))
+        if folders.isEmpty():
+            break
+    files = reduce(DataFrame.unionByName, levels)
     if suffixes is not None:
         files = files.filter(tx.file_suffix("file_path").isin(*suffixes))
     return files
