@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: 16 MB. With a hundredth as many keys, one row in a hundred moves for nothing.
 BITS = 1 << 27
+#: 512 KB, for a batch of up to some 100,000 keys.
+BATCH_BITS = 1 << 22
 
 
 def _bit(cols: list[str], bits: int) -> Column:
