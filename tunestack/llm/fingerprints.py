@@ -91,6 +91,13 @@ def likeness(a: str, b: str) -> Column:
     return F.greatest(F.lit(0.0), (equal - chance) / (1 - chance))
 
 
+def _reached(cuts: list[int], value: str) -> Column:
+    """How many of the sorted `cuts` are at most `value`, by binary search."""
+    steps = [1 << k for k in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), lambda at, step: F.when(
+        F.get(F.lit(cuts), at + step - 1) <= F.col(value), at + step).otherwise(at))
+
+
 def _ordered_blocks(docs: DataFrame, blocks: int) -> tuple[Column, DataFrame]:
     """Cut the ids into `blocks` ranges of about equal size.
 
@@ -100,7 +107,7 @@ def _ordered_blocks(docs: DataFrame, blocks: int) -> tuple[Column, DataFrame]:
     """
     shares = [i / blocks for i in range(1, blocks)] or [0.5]
     cuts = sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 10_000)).first()[0] or []))
-    block = F.size(F.filter(F.lit(cuts), lambda c: c <= F.col("doc_id"))) if cuts else F.lit(0)
+    block = _reached(cuts, "doc_id") if cuts else F.lit(0)
     firsts = docs.filter("doc_id is not null").groupBy(block.alias("b")).agg(F.min("doc_id").alias("id")).collect()
     firsts = sorted((r.id, r.b) for r in firsts)
     guests = [(i, firsts[k - 1][1], k == 0) for k, (i, _) in enumerate(firsts)]
