@@ -30,7 +30,7 @@ def test_report_is_one_ordered_csv_with_header(spark, scratch_dir):
 def test_m3u8_files_hold_exactly_the_lines(spark, scratch_dir):
     folder = data_dir("sf0.001")
     matched = jobs.matched_of(spark, folder)
-    log = refresh.device_playlist_export(matched, scratch_dir)
+    log = refresh.device_playlist_export(matched, jobs.matches_of(spark, folder), scratch_dir)
     lines = playlists.m3u8_lines(matched).collect()
     by_file = {}
     for r in sorted(lines, key=lambda r: (r.playlist_file, r.line_no)):

@@ -12,11 +12,15 @@ PassJoin (Li et al., 2011): a string split into k + 1 segments keeps one
 segment intact under k edits, so pairs only meet on an intact segment at a
 nearby position. Only pairs that meet on a segment are compared, never all
 titles of one artist against each other.
+
+Where only the components of strings one edit apart are wanted, no pairs are
+needed: strings are grouped by what is left when one character is masked or
+deleted, and each links to the smallest string of its group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
@@ -103,3 +107,37 @@ def edit_candidates(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
     d = F.levenshtein("s", "t", k)
     return pairs.select("grp", F.col("s").alias("s_left"), F.col("t").alias("s_right"), d.alias("distance")) \
         .filter(F.col("distance") >= 0)
+
+
+#: Patterns of longer strings are replaced by their digest, so that a long string does not multiply by its length.
+LONGEST_PATTERN = 64
+
+
+def one_edit_links(strings: DataFrame) -> DataFrame:
+    """Links that connect strings of a group as all pairs at edit distance 1 would.
+
+    strings has distinct non-null columns `grp` and `s`. Returns (grp, s, hub).
+    Two strings of equal length are one edit apart when they agree after the
+    same position is masked; otherwise the shorter one is the longer one with
+    a character deleted. A string yields two patterns for each character, and
+    rows never multiply with the size of a group.
+    """
+    def pattern(c):
+        return F.when(F.length(c) > LONGEST_PATTERN, F.sha2(c, 256)).otherwise(c)
+
+    def without(i, by):
+        return pattern(F.concat(F.expr("s").substr(F.lit(1), i - 1), F.lit(by), F.expr("s").substr(i + 1, F.length("s"))))
+
+    places = F.when(F.length("s") > 0, F.sequence(F.lit(1), F.length("s"))).otherwise(F.array().cast("array<int>"))
+
+    def patterns(kind, by):
+        return F.transform(places, lambda i: F.struct(F.lit(kind).alias("kind"), without(i, by).alias("pattern"),
+                                                      F.lit(False).alias("whole")))
+
+    own = F.array(F.struct(F.lit("deleted").alias("kind"), pattern(F.col("s")).alias("pattern"), F.lit(True).alias("whole")))
+    rows = strings.select("grp", "s", F.inline(F.concat(own, patterns("masked", "\0"), patterns("deleted", ""))))
+    # A pattern has at most one string for each place and letter, so its rows can meet in one task.
+    same = Window.partitionBy("grp", "kind", "pattern")
+    rows = rows.withColumns({"hub": F.min("s").over(same), "_whole": F.bool_or("whole").over(same)})
+    # A deletion links strings only where the shorter string itself exists.
+    return rows.filter("s != hub and (kind = 'masked' or _whole)").select("grp", "s", "hub").distinct()

@@ -123,7 +123,7 @@ def unique_missing_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def m3u8_lines(spark: SparkSession, root: str) -> DataFrame:
-    return playlists.m3u8_lines(matched_of(spark, root))
+    return playlists.m3u8_lines(matched_of(spark, root), entries=entries_of(spark, root))
 
 
 def export_log(spark: SparkSession, root: str) -> DataFrame:
