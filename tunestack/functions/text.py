@@ -60,6 +60,41 @@ def _latin_fold_table() -> tuple[str, str, dict[str, str]]:
 
 FOLD_FROM, FOLD_TO, FOLD_MULTI = _latin_fold_table()
 
+# Latin spellings of Cyrillic and Greek letters.
+CYRILLIC = ("абвгдезийклмнопрстуфыэъь", "abvgdeziiklmnoprstufye  ")
+CYRILLIC_EXPANSIONS = {"ё": "io", "ж": "zh", "х": "kh", "ц": "ts", "ч": "ch", "ш": "sh", "щ": "shch", "ю": "iu", "я": "ia"}
+GREEK = ("αβγδεζηικλμνοπρσςτυω", "abgdezeiklmnoprsstuo")
+GREEK_EXPANSIONS = {"θ": "th", "ξ": "x", "φ": "ph", "χ": "kh", "ψ": "ps"}
+
+# Cyrillic, Greek with its accented letters, and the ohm sign, which is an omega.
+_OTHER_SCRIPTS = r"[\x{0370}-\x{04FF}\x{1F00}-\x{1FFF}\x{2126}]"
+
+
+def _plain_letters() -> tuple[dict[str, str], dict[str, str]]:
+    """Small letters without Greek accents for Cyrillic and Greek letters, and composed letters for Cyrillic pairs.
+
+    Marks belong to a Cyrillic letter (й is not и), so a letter followed by a
+    mark becomes the composed letter where there is one.
+    """
+    plain, composed = {}, {}
+    for code in (*range(0x0370, 0x0500), *range(0x1F00, 0x2000), 0x2126):
+        ch = chr(code)
+        small, parts = ch.lower(), unicodedata.normalize("NFD", ch.lower())
+        if "GREEK" in unicodedata.name(parts[0], "") and unicodedata.category(parts[0]) == "Ll":
+            small = parts[0]
+        elif len(parts) == 2 and "CYRILLIC" in unicodedata.name(parts[0], ""):
+            composed[parts] = small
+        if small != ch and len(small) == 1:
+            plain[ch] = small
+    return plain, composed
+
+
+PLAIN_LETTERS, COMPOSED_CYRILLIC = _plain_letters()
+#: A letter that `latin_letters` spells in Latin, in a text without capitals.
+SPELLED_LETTER = "[" + "".join(sorted({
+    *CYRILLIC[0], *CYRILLIC_EXPANSIONS, *GREEK[0], *GREEK_EXPANSIONS,
+    *(ch for ch, small in PLAIN_LETTERS.items() if ch.islower() and small in GREEK[0])})) + "]"
+
 # Combining diacritical marks that follow a Latin letter (decomposed text).
 LATIN_MARKS = r"(\p{IsLatin})[\x{0300}-\x{036F}]+"
 # Dash punctuation and the minus sign, all read as a hyphen.
@@ -127,6 +162,24 @@ def ascii_fold(c) -> Column:
     return F.when(src.rlike(NON_ASCII), out).otherwise(src)
 
 
+@_reused
+def latin_letters(c) -> Column:
+    """Spell Cyrillic and Greek letters in small Latin letters; other text is left alone.
+
+    Greek accents are dropped; letters of either script without a Latin spelling stay.
+    """
+    src = _col(c)
+    out = F.translate(src, "".join(PLAIN_LETTERS), "".join(PLAIN_LETTERS.values()))
+    paired = out
+    for pair, letter in COMPOSED_CYRILLIC.items():
+        paired = F.replace(paired, F.lit(pair), F.lit(letter))
+    out = F.when(out.rlike(r"\p{IsCyrillic}[\x{0300}-\x{036F}]"), paired).otherwise(out)
+    out = F.translate(out, CYRILLIC[0] + GREEK[0], CYRILLIC[1] + GREEK[1])
+    for letter, spelling in (CYRILLIC_EXPANSIONS | GREEK_EXPANSIONS).items():
+        out = F.replace(out, F.lit(letter), F.lit(spelling))
+    return F.when(src.rlike(_OTHER_SCRIPTS), out).otherwise(src)
+
+
 @_reused
 def canonicalize(c) -> Column:
     """Matching key of an artist or title.

@@ -22,27 +22,28 @@ def chosen_tags(tags_col: str = "tags") -> dict:
     }
 
 
-def library_index(files: DataFrame, root_name: str = "Music") -> DataFrame:
-    """One index row per audio file, unreadable files included.
+def library_index(files: DataFrame, root_name: str = "Music", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One index row per audio file, unreadable files included, with the columns `keep` of `files`.
 
     An empty artist falls back to the parent folder's name (root_name at
     the top level), an empty title to the file stem; the album has no
     fallback. duration_ms is null when the length is unknown or zero.
     """
     tags = chosen_tags()
-    audio = audio_files(files).select("file_path", "tags", "length_s")
+    audio = audio_files(files).select("file_path", "tags", "length_s", *keep)
     out = audio.select(
         "file_path",
         F.coalesce(tx.nonempty(tags["artist_tag"]), tx.parent_name("file_path", root_name)).alias("artist_raw"),
         F.coalesce(tx.nonempty(tags["title_tag"]), tx.file_stem("file_path")).alias("title_raw"),
         tags["album_tag"].alias("album_raw"),
         tx.duration_ms("length_s").alias("duration_ms"),
+        *keep,
     )
     return out.select(
         "file_path", "artist_raw", "title_raw", "album_raw",
         tx.canonicalize("artist_raw").alias("artist_canonical"),
         tx.canonicalize("title_raw").alias("title_canonical"),
-        "duration_ms",
+        "duration_ms", *keep,
     )
 
 

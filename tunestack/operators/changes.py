@@ -140,7 +140,7 @@ def stale_playlist_links(kept: DataFrame, merged_files: DataFrame) -> DataFrame:
     return gone.groupBy("playlist_file", "file_path").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _utc_day(ts):
+def utc_day(ts):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
@@ -157,7 +157,7 @@ def change_feed_lateness(changes: DataFrame) -> DataFrame:
     prev = running_max_before(per_id, "change_id", "observed_at", "prev_max")
     late = F.col("prev_max").isNotNull() & (F.col("prev_max") > F.col("observed_at"))
     delay = F.floor((F.unix_micros("prev_max") - F.unix_micros("observed_at")) / F.lit(1_000_000))
-    rows = prev.select(_utc_day(F.col("observed_at")).alias("day"), "kind", "redelivered",
+    rows = prev.select(utc_day(F.col("observed_at")).alias("day"), "kind", "redelivered",
                        late.alias("late"), F.when(late, delay).alias("delay"))
     return rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("events"),

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import catalog, changes, clusters, ingest, matching, playlists, reports, similarity, \
-    suggestions
+from ..operators import capacity, catalog, changes, clusters, history, ingest, layout, matching, playlists, reports, \
+    similarity, suggestions
 from ..schemas import KEY
 from ..session import run_dir
 from ..sinks import files as sink
@@ -436,6 +436,25 @@ def orphan_playlist_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return suggestions.playlists_for_orphans(index_of(spark, root), entries_of(spark, root))
 
 
+def coverage_history(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage totals at the end of each day on which the change feed observed something."""
+    return history.coverage_history(entries_of(spark, root), tables.library_files(spark, root), changes_of(spark, root), TOLERANCE_MS)
+
+
+def cross_script_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return clusters.cross_script_tracks(entries_of(spark, root), index_of(spark, root))
+
+
+def device_capacity_plan(spark: SparkSession, root: str, capacity_bytes: int | None = None) -> DataFrame:
+    """The playlists that fit on a device, by default one that holds half of what all of them need."""
+    return capacity.device_capacity_plan(matched_of(spark, root), matches_of(spark, root), tables.library_files(spark, root), capacity_bytes)
+
+
+def library_relayout_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Where each library file belongs by its tags, and whether it can move there; nothing is moved."""
+    return layout.relayout_plan(tables.library_files(spark, root))
+
+
 def incremental_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Process library changes, new downloads and playlists exported again; return each playlist's progress.
 
