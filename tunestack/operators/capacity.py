@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from .playlists import file_owners, kept_rows
+from .playlists import file_owners
 from .ranking import rank_within
 from .reports import playlist_stats_table, stats_order
 
@@ -42,7 +42,7 @@ def _refused(needs: DataFrame, capacity: int) -> DataFrame:
             return refused
         left -= over["used"]
         out = sums.filter((F.col("turn") >= over["turn"]) & (F.col("new") > left)).select("turn")
-        refused = refused.unionByName(out).checkpoint()
+        refused = refused.unionByName(out)
         held = open_needs.filter(F.col("turn") < over["turn"]).select("file_path").distinct()
         open_needs = open_needs.filter(F.col("turn") > over["turn"]).join(out, "turn", "left_anti").join(
             held, "file_path", "left_anti").checkpoint()
@@ -57,17 +57,17 @@ def device_capacity_plan(matched: DataFrame, matches: DataFrame, files: DataFram
     with the playlists that only just fail to fit, not with files.
     """
     shared_dir(matched.sparkSession)
-    stats = playlist_stats_table(matches)
+    stats = playlist_stats_table(matches).checkpoint()  # one row a playlist, read twice
     owners = file_owners(stats).select("playlist_file", F.col("kept_name").alias("playlist_name"))
     turns = rank_within(stats.join(owners, "playlist_name").select("playlist_name", "playlist_file", "Percent_Complete", F.lit(0).alias("all")),
                         ["all"], stats_order(), "turn").select("playlist_name", "playlist_file", "turn").checkpoint()
     sizes = files.select("file_path", F.coalesce("size_bytes", F.lit(0)).alias("size"))
-    needs = kept_rows(matched).select("playlist_name", "file_path").distinct().join(turns, "playlist_name").join(
-        sizes, "file_path").select("turn", "file_path", "size").checkpoint()
+    needs = matched.filter("file_path is not null").select("playlist_name", "file_path").distinct().join(
+        turns, "playlist_name").join(sizes, "file_path").select("turn", "file_path", "size").checkpoint()
     if capacity_bytes is None:
         capacity_bytes = (needs.select("file_path", "size").distinct().agg(F.sum("size")).first()[0] or 0) // 2
 
-    refused = _refused(needs, capacity_bytes).withColumn("refused", F.lit(True))
+    refused = _refused(needs, capacity_bytes).withColumn("refused", F.lit(True)).checkpoint()
     marked = needs.join(refused, "turn", "left")
     arrived = marked.groupBy("file_path").agg(F.min(F.when(F.col("refused").isNull(), F.col("turn"))).alias("arrived"))
     new = marked.join(arrived, "file_path").filter("arrived is null or arrived >= turn").groupBy("turn").agg(F.sum("size").alias("new_bytes"))
