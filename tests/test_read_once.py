@@ -8,6 +8,7 @@ from tunestack.plans import jobs
 
 NAMES = [
     "best_match_m3u8_lines",
+    "top_tracks",
 ]
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ..functions import text as tx
 from ..schemas import KEY
+from ..session import stored
 from . import catalog
-from .matching import file_counts, missing_entries, orphaned_files, owned_durations, same_duration, with_match_counts
+from .matching import file_counts, missing_entries, orphaned_files, owned_durations, with_match_counts
 
 def shopping_order():
     """Report order of the shopping list."""
@@ -199,28 +200,37 @@ def _distinct_entries(entries: DataFrame) -> DataFrame:
 
 
 def top_artists(entries: DataFrame, index: DataFrame, tolerance_ms: int = 3000, n: int = 50) -> DataFrame:
-    """The n primary artists with most entries, with their library coverage."""
+    """The n primary artists with most entries, with their library coverage.
+
+    Only the entries of these artists are compared with files.
+    """
     e = _distinct_entries(entries.filter(F.col("artist_canonical") != ""))
     g = e.groupBy("artist_canonical").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count_distinct("title_canonical").alias("tracks"),
         F.count_distinct("playlist_name").alias("playlists"))
-    matched = owned_durations(e, index, tolerance_ms).filter("has_file").groupBy("artist_canonical").agg(
+    top = stored(preview(g, [F.col("entries").desc(), F.col("artist_canonical").asc()], n), "top_artists")
+    theirs = _distinct_entries(entries.join(F.broadcast(top.select("artist_canonical")), "artist_canonical", "left_semi"))
+    matched = owned_durations(theirs, index, tolerance_ms).filter("has_file").groupBy("artist_canonical").agg(
         F.sum("entries").alias("matched_entries"))
-    g = g.join(matched, "artist_canonical", "left").withColumn("matched_entries", F.coalesce("matched_entries", F.lit(0)))
-    order = [F.col("entries").desc(), F.col("artist_canonical").asc()]
-    return preview(g, order, n)
+    return top.join(matched, "artist_canonical", "left").orderBy("rank").select(
+        *top.columns, F.coalesce("matched_entries", F.lit(0)).alias("matched_entries"))
 
 
 def top_tracks(entries: DataFrame, index: DataFrame, tolerance_ms: int = 3000, n: int = 100) -> DataFrame:
-    """The n tracks found in most playlists, and whether the library holds them."""
+    """The n tracks found in most playlists, and whether the library holds them.
+
+    Only the entries of these tracks are compared with files.
+    """
     named = entries.filter((F.col("artist_canonical") != "") & (F.col("title_canonical") != ""))
     g = _distinct_entries(named).groupBy(*KEY).agg(
         F.count_distinct("playlist_name").alias("playlists"), F.count(F.lit(1)).alias("entries"))
-    owned = owned_durations(named, index, tolerance_ms).groupBy(*KEY).agg(F.bool_or("has_file").alias("owned"))
     order = [F.col("playlists").desc(), F.col("entries").desc(),
              F.col("artist_canonical").asc(), F.col("title_canonical").asc()]
-    return preview(g.join(owned, KEY), order, n)
+    top = stored(preview(g, order, n), "top_tracks")
+    theirs = named.join(F.broadcast(top.select(*KEY)), KEY, "left_semi")
+    owned = owned_durations(theirs, index, tolerance_ms).groupBy(*KEY).agg(F.bool_or("has_file").alias("owned"))
+    return top.join(owned, KEY).orderBy("rank").select(*top.columns, "owned")
 
 
 def entry_key_counts(entries: DataFrame) -> DataFrame:
@@ -272,7 +282,7 @@ def tolerance_sweep(entries: DataFrame, index: DataFrame,
     """
     wanted = _distinct_entries(entries).groupBy(*KEY, "duration_ms").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("entries"))
-    counted = same_duration(wanted, file_counts(wanted, index, tolerances))
+    counted = file_counts(wanted, index, tolerances, ("rows", "entries"))
     total = F.col("rows") * F.greatest("files", F.lit(1))
     numbers = range(len(tolerances))
     per_key = counted.groupBy(*KEY).agg(
