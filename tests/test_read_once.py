@@ -9,6 +9,7 @@ from tunestack.plans import jobs
 NAMES = [
     "best_match_m3u8_lines",
     "top_tracks",
+    "track_entities",
 ]
 
 
