@@ -10,6 +10,7 @@ NAMES = [
     "best_match_m3u8_lines",
     "top_tracks",
     "track_entities",
+    "playlist_reexport_refresh",
 ]
 
 
