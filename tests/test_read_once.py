@@ -11,6 +11,7 @@ NAMES = [
     "top_tracks",
     "track_entities",
     "playlist_reexport_refresh",
+    "playlist_similarity_approx",
 ]
 
 

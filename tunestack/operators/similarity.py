@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import KEY
-from ..session import shared_dir
+from ..session import stored
 from .ranking import rank_within
 
 SEP = "\u0000"
@@ -42,8 +42,7 @@ def playlist_similarity(entries: DataFrame, threshold: float = 0.5) -> DataFrame
     The distinct (playlist, track) rows are stored once; the frequencies,
     sizes, prefixes and verification all read them.
     """
-    shared_dir(entries.sparkSession)
-    sets = track_sets(entries).checkpoint()
+    sets = stored(track_sets(entries), "track_sets")
     freq = sets.groupBy("track").agg(F.count(F.lit(1)).alias("freq"))
     sizes = sets.groupBy("playlist_name").agg(F.count(F.lit(1)).alias("size"))
     ranked = rank_within(sets.join(freq, "track"), ["playlist_name"], ["freq", "track"], "pos")
@@ -76,11 +75,15 @@ def playlist_similarity(entries: DataFrame, threshold: float = 0.5) -> DataFrame
     return out.withColumns({"shared": F.col("shared").cast("bigint"), "union_size": F.col("union_size").cast("bigint")})
 
 
-def minhash_signatures(sets: DataFrame, hashes: int) -> DataFrame:
-    """Per playlist, the minimum of each of `hashes` seeded 64-bit hashes."""
-    h = sets.select("playlist_name", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(hashes - 1)), lambda i: F.xxhash64(F.col("track"), i))).alias("i", "h"))
-    return h.groupBy("playlist_name", "i").agg(F.min("h").alias("h"))
+def minhash_bands(sets: DataFrame, bands: int, rows: int) -> DataFrame:
+    """Per playlist and band, a digest (`bucket`) of the minima of `rows` seeded 64-bit hashes.
+
+    A track's text is hashed once; the seeded hashes are taken of that number.
+    """
+    hashed = sets.select("playlist_name", F.xxhash64("track").alias("h"))
+    spread = hashed.select("playlist_name", "h", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"))
+    minima = [F.min(F.xxhash64("h", F.col("band") * rows + i)) for i in range(rows)]
+    return spread.groupBy("playlist_name", "band").agg(F.xxhash64(*minima).alias("bucket"))
 
 
 def playlist_similarity_approx(entries: DataFrame, threshold: float = 0.5, bands: int = 80, rows: int = 3,
@@ -92,10 +95,8 @@ def playlist_similarity_approx(entries: DataFrame, threshold: float = 0.5, bands
     theta sketches of at most 2^lg_nom_entries hashes per playlist, which
     are exact for smaller playlists and within about 2% otherwise.
     """
-    sets = track_sets(entries)
-    sig = minhash_signatures(sets, bands * rows)
-    band = sig.withColumn("band", (F.col("i") / rows).cast("int")).groupBy("playlist_name", "band").agg(
-        F.xxhash64(F.array_sort(F.collect_list(F.struct("i", "h")))).alias("bucket"))
+    sets = stored(track_sets(entries), "track_sets")
+    band = stored(minhash_bands(sets, bands, rows), "bands")
     a, b = band.alias("a"), band.alias("b")
     cand = a.join(b, ["band", "bucket"]).filter(F.col("a.playlist_name") < F.col("b.playlist_name")).select(
         F.col("a.playlist_name").alias("playlist_a"), F.col("b.playlist_name").alias("playlist_b")).distinct()
