@@ -12,6 +12,7 @@ NAMES = [
     "track_entities",
     "playlist_reexport_refresh",
     "playlist_similarity_approx",
+    "device_sync_plan",
 ]
 
 
