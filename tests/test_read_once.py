@@ -13,6 +13,7 @@ NAMES = [
     "playlist_reexport_refresh",
     "playlist_similarity_approx",
     "device_sync_plan",
+    "device_playlist_export",
 ]
 
 
