@@ -14,6 +14,7 @@ NAMES = [
     "playlist_similarity_approx",
     "device_sync_plan",
     "device_playlist_export",
+    "tolerance_sweep",
 ]
 
 
