@@ -15,6 +15,7 @@ NAMES = [
     "device_sync_plan",
     "device_playlist_export",
     "tolerance_sweep",
+    "top_artists",
 ]
 
 
