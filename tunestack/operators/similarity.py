@@ -36,43 +36,67 @@ def _jaccard_columns(df: DataFrame) -> DataFrame:
                      (F.col("shared") / F.col("union_size")).alias("jaccard"))
 
 
-def playlist_similarity(entries: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Pairs of playlists whose track sets have Jaccard >= threshold, exactly.
+def _numbered(sets: DataFrame, col: str, number: str, count: str) -> DataFrame:
+    """Each value of col once, with a number of its own and the count of its rows."""
+    return stored(sets.groupBy(col).agg(F.count(F.lit(1)).alias(count))
+                  .withColumn(number, F.monotonically_increasing_id()), f"{number}_numbers")
+
 
-    The distinct (playlist, track) rows are stored once; the frequencies,
-    sizes, prefixes and verification all read them.
+def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets a < b that may reach the threshold: a superset of those that do, with both sizes.
+
+    `ranked` has the rows (playlist, size, track, pos), rarest tracks first.
     """
-    sets = stored(track_sets(entries), "track_sets")
-    freq = sets.groupBy("track").agg(F.count(F.lit(1)).alias("freq"))
-    sizes = sets.groupBy("playlist_name").agg(F.count(F.lit(1)).alias("size"))
-    ranked = rank_within(sets.join(freq, "track"), ["playlist_name"], ["freq", "track"], "pos")
-    ranked = ranked.join(sizes, "playlist_name")
-    prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
-    prefix = ranked.filter(F.col("pos") <= prefix_len).select("playlist_name", "track", "size", "pos")
+    after_prefix = F.ceil(F.col("size") * F.lit(threshold)) - 1
+    prefix = ranked.filter((F.col("freq") > 1) & (F.col("pos") <= F.col("size") - after_prefix)).select(
+        "playlist", "track", "size", "pos")
     a, b = prefix.alias("a"), prefix.alias("b")
     meets = a.join(b, "track").filter(
-        (F.col("a.playlist_name") < F.col("b.playlist_name"))
+        (F.col("a.playlist") < F.col("b.playlist"))
         & (F.col("b.size") >= F.lit(threshold) * F.col("a.size"))
         & (F.col("a.size") >= F.lit(threshold) * F.col("b.size")))
-    cand = meets.groupBy(F.col("a.playlist_name").alias("playlist_a"), F.col("b.playlist_name").alias("playlist_b"),
+    cand = meets.groupBy(F.col("a.playlist").alias("a"), F.col("b.playlist").alias("b"),
                          F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b")).agg(
         F.count(F.lit(1)).alias("seen"), F.max("a.pos").alias("pos_a"), F.max("b.pos").alias("pos_b"))
     # Positional filter (Xiao et al., 2008): every shared track ordered before
     # the last shared prefix track lies in both prefixes, so the overlap is
-    # at most seen + the tracks left after it in the shorter remainder.
-    bound = F.col("seen") + F.least(F.col("size_a") - F.col("pos_a"), F.col("size_b") - F.col("pos_b"))
+    # at most seen + the tracks left after it in the shorter remainder. The
+    # first shared track not seen lies behind one of the prefixes, and so do all
+    # that follow it: there are no more of them than tracks behind that prefix.
+    behind = F.ceil(F.greatest("size_a", "size_b") * F.lit(threshold)) - 1
+    bound = F.col("seen") + F.least(F.col("size_a") - F.col("pos_a"), F.col("size_b") - F.col("pos_b"), behind)
     needed = F.lit(threshold / (1 + threshold)) * (F.col("size_a") + F.col("size_b"))
-    cand = cand.filter(bound >= needed - F.lit(1e-9)).select("playlist_a", "playlist_b", "size_a", "size_b")
+    return cand.filter(bound >= needed - F.lit(1e-9)).select("a", "b", "size_a", "size_b")
+
+
+def playlist_similarity(entries: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Pairs of playlists whose track sets have Jaccard >= threshold, exactly.
+
+    The distinct (playlist, track) rows are stored once. Playlists and tracks
+    get numbers, so that ranking, pairing and verification move no text.
+    """
+    sets = stored(track_sets(entries), "track_sets")
+    playlists = _numbered(sets, "playlist_name", "playlist", "size")
+    tracks = _numbered(sets, "track", "track_number", "freq")
+    rows = sets.join(tracks, "track").join(playlists, "playlist_name").select(
+        "playlist", "size", F.col("track_number").alias("track"), "freq")
+    ranked = rank_within(rows, ["playlist"], ["freq", "track"], "pos")
+    # Stored, their size is known: where they are few, the sets needn't be shuffled to meet them.
+    cand = stored(_candidates(ranked, threshold), "candidates")
     # Verify from the smaller side: each candidate costs min(|a|, |b|) rows.
     small_is_a = F.col("size_a") <= F.col("size_b")
-    cand = cand.select("*", F.when(small_is_a, F.col("playlist_a")).otherwise(F.col("playlist_b")).alias("probe"),
-                       F.when(small_is_a, F.col("playlist_b")).otherwise(F.col("playlist_a")).alias("other"))
-    probe = cand.join(sets.withColumnRenamed("playlist_name", "probe"), "probe")
-    hits = probe.join(sets.withColumnRenamed("playlist_name", "other"), ["other", "track"], "left_semi")
-    shared = hits.groupBy("playlist_a", "playlist_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"))
+    cand = cand.select("*", F.when(small_is_a, F.col("a")).otherwise(F.col("b")).alias("probe"),
+                       F.when(small_is_a, F.col("b")).otherwise(F.col("a")).alias("other"))
+    members = ranked.filter(F.col("freq") > 1).select("playlist", "track")
+    probe = cand.join(members.withColumnRenamed("playlist", "probe"), "probe")
+    hits = probe.join(members.withColumnRenamed("playlist", "other"), ["other", "track"], "left_semi")
+    shared = hits.groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"))
     out = shared.withColumn("union_size", F.col("size_a") + F.col("size_b") - F.col("shared"))
-    out = _jaccard_columns(out).filter(F.col("jaccard") >= threshold)
-    return out.withColumns({"shared": F.col("shared").cast("bigint"), "union_size": F.col("union_size").cast("bigint")})
+    out = out.filter(F.col("shared") / F.col("union_size") >= threshold)
+    for side in ("a", "b"):
+        out = out.join(playlists.select(F.col("playlist").alias(side), F.col("playlist_name").alias(f"name_{side}")), side)
+    return _jaccard_columns(out.withColumns({"playlist_a": F.least("name_a", "name_b"),
+                                             "playlist_b": F.greatest("name_a", "name_b")}))
 
 
 def minhash_bands(sets: DataFrame, bands: int, rows: int) -> DataFrame:
